@@ -84,7 +84,8 @@ def news_detail(requests: DataFrame, news: DataFrame, interactions: DataFrame) -
         F.coalesce("found", F.lit(False)).alias("found"),
         F.col("category").alias("title"),
         "category", "content", "click_count", "like_count", "hate_count",
-        "liked", "hated",
+        (F.col("found").isNotNull() & F.col("liked")).alias("liked"),
+        (F.col("found").isNotNull() & F.col("hated")).alias("hated"),
     )
 
 
