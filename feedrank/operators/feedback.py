@@ -95,6 +95,12 @@ def _event_candidates(events: DataFrame) -> DataFrame:
     return events.select("user_id", "news_id", key.alias(STATE_KEY))
 
 
+def state_table(interactions: DataFrame) -> DataFrame:
+    """Stored rows as a state table carrying their merge key."""
+    cand = _state_candidates(interactions)
+    return cand.select(*PAIR, F.col(f"{STATE_KEY}.react").alias("react"), STATE_KEY)
+
+
 def merge_state(interactions: DataFrame, events: DataFrame) -> DataFrame:
     """New state with its merge key: ``(user_id, news_id, react, state_key)``.
 

@@ -33,19 +33,15 @@ def top_popular_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return popularity.top_popular_per_category(t.news, scores)
 
 
-def _popular_lists(t: Tables) -> DataFrame:
-    top = popularity.top_popular(popularity.popularity_scores(t.news, t.interactions))
-    return popularity.recommend_popular(t.users, top, t.interactions)
-
-
 def recommend_popular(spark: SparkSession, folder: str) -> DataFrame:
-    return _popular_lists(Tables(spark, folder))
+    t = Tables(spark, folder)
+    return popular_lists(t.users, t.news, t.interactions)
 
 
 def popular_first_page_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Cards of each user's first six unseen popular articles."""
     t = Tables(spark, folder)
-    first = _popular_lists(t).filter(F.col("rank") <= feed.PER_PAGE).select("user_id", "news_id", "rank")
+    first = popular_lists(t.users, t.news, t.interactions).filter(F.col("rank") <= feed.PER_PAGE).select("user_id", "news_id", "rank")
     shown = cards.news_cards(first, t.news, t.interactions)
     return shown.select(
         "user_id", F.col("rank").cast("int").alias("rank"), "news_id", "category", "preview",
@@ -77,15 +73,16 @@ def user_content_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return content.user_profiles(t.users, t.interactions, _features(t))
 
 
-def _content_lists(t: Tables, feats: DataFrame) -> DataFrame:
-    profiles = content.user_profiles(t.users, t.interactions, feats)
-    return content.recommend_content(profiles, feats, t.interactions)
+def content_lists(users: DataFrame, interactions: DataFrame, feats: DataFrame) -> DataFrame:
+    """Content recommendations for every user from materialised features."""
+    profiles = content.user_profiles(users, interactions, feats)
+    return content.recommend_content(profiles, feats, interactions)
 
 
 def recommend_content(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = new_run_dir(spark, "recommend_content")
-    return _content_lists(t, _features(t, run))
+    return content_lists(t.users, t.interactions, _features(t, run))
 
 
 def _ratings(t: Tables) -> DataFrame:
@@ -104,33 +101,55 @@ def als_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return collaborative.als_top_k(collaborative.als_fit(_ratings(t)))
 
 
-def _als_lists(t: Tables) -> DataFrame | None:
-    ratings = _ratings(t)
+def fit_als_top(interactions: DataFrame) -> DataFrame | None:
+    """Each rated user's top-k from one ALS fit; None when there are no ratings."""
+    ratings = collaborative.weighted_ratings(interactions)
     if ratings.isEmpty():
         return None
-    top = collaborative.als_top_k(collaborative.als_fit(ratings))
-    return collaborative.recommend_als(top, t.users, t.interactions)
+    return collaborative.als_top_k(collaborative.als_fit(ratings))
 
 
 def recommend_als(spark: SparkSession, folder: str) -> DataFrame:
-    lists = _als_lists(Tables(spark, folder))
-    if lists is None:
+    t = Tables(spark, folder)
+    top = fit_als_top(t.interactions)
+    if top is None:
         return spark.createDataFrame([], "user_id bigint, news_id bigint, score float, rank int")
-    return lists
+    return collaborative.recommend_als(top, t.users, t.interactions)
 
 
-def _blend(t: Tables, run: str, with_als: bool) -> DataFrame:
-    feats = _features(t, run)
+def popular_lists(users: DataFrame, news: DataFrame, interactions: DataFrame) -> DataFrame:
+    top = popularity.top_popular(popularity.popularity_scores(news, interactions))
+    return popularity.recommend_popular(users, top, interactions)
+
+
+def blend_sources(users: DataFrame, news: DataFrame, interactions: DataFrame, feats: DataFrame,
+                  run: str, als_top: DataFrame | None) -> DataFrame:
+    """The blended feed of one state: collaborative lists (when a top-k
+    table is given; seen articles are judged on ``interactions`` even if the
+    model is older), content lists and popular lists.  The two model-based
+    lists are materialised under ``run`` before blending."""
     sources = []
-    if with_als:
-        als = _als_lists(t)
-        if als is not None:
-            sources.append(("als", write_table(als, f"{run}/als")))
-    sources.append(("content", write_table(_content_lists(t, feats), f"{run}/content")))
-    sources.append(("popular", _popular_lists(t)))
+    if als_top is not None:
+        als = collaborative.recommend_als(als_top, users, interactions)
+        sources.append(("als", write_table(als, f"{run}/als")))
+    sources.append(("content", write_table(content_lists(users, interactions, feats), f"{run}/content")))
+    sources.append(("popular", popular_lists(users, news, interactions)))
     return feed.blend_candidates(sources)
 
 
+def feed_table(users: DataFrame, news: DataFrame, interactions: DataFrame, feats: DataFrame,
+               run: str, als_top: DataFrame | None) -> DataFrame:
+    """Blended, paged and carded feed of every user, written to ``run/feed``."""
+    paged = feed.paginate(blend_sources(users, news, interactions, feats, run, als_top))
+    carded = feed.feed_cards(paged, news, interactions)
+    return write_table(carded.select(*FEED_COLUMNS), f"{run}/feed")
+
+
+def _blend(t: Tables, run: str, with_als: bool) -> DataFrame:
+    als_top = fit_als_top(t.interactions) if with_als else None
+    return blend_sources(t.users, t.news, t.interactions, _features(t, run), run, als_top)
+
+
 def blend_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Content and popularity lists merged into one ordered feed per user."""
     t = Tables(spark, folder)
@@ -151,9 +170,7 @@ def feed_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def build_feed(t: Tables, run: str) -> DataFrame:
     """The whole feed job: each model fitted once, all users scored in one
     pass, blended, paged and turned into cards; written to ``run/feed``."""
-    paged = feed.paginate(_blend(t, run, with_als=True))
-    carded = feed.feed_cards(paged, t.news, t.interactions)
-    return write_table(carded.select(*FEED_COLUMNS), f"{run}/feed")
+    return feed_table(t.users, t.news, t.interactions, _features(t, run), run, fit_als_top(t.interactions))
 
 
 def recommend_feed_all_users(spark: SparkSession, folder: str) -> DataFrame:
