@@ -32,6 +32,10 @@ def _blocks(n_rows: int, block_rows: int) -> int:
     return max(1, math.ceil(n_rows / block_rows))
 
 
+def _block_of(id_col: str, blocks: int):
+    return F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
+
+
 def _densify(indices: pd.Series, weights: pd.Series, dim: int) -> np.ndarray:
     n = len(indices)
     mat = np.zeros((n, dim))
@@ -98,11 +102,12 @@ def _replicated(queries: DataFrame, items: DataFrame, block_rows: int,
     n_q = n_queries if n_queries is not None else queries.count()
     n_i = n_items if n_items is not None else items.count()
     qb, ib = _blocks(n_q, block_rows), _blocks(n_i, block_rows)
-    q_rep = queries.withColumn("qblock", F.pmod(F.xxhash64("qid"), F.lit(qb))).withColumn(
+    # both block ids are ints on both sides, so equal ids hash to the same task
+    q_rep = queries.withColumn("qblock", _block_of("qid", qb)).withColumn(
         "iblock", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))
     )
     items = items.select("iid", F.col("indices").alias("item_indices"), F.col("weights").alias("item_weights"))
-    i_rep = items.withColumn("iblock", F.pmod(F.xxhash64("iid"), F.lit(ib))).withColumn(
+    i_rep = items.withColumn("iblock", _block_of("iid", ib)).withColumn(
         "qblock", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
     )
     return q_rep, i_rep, ib
@@ -124,7 +129,7 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, exclude_self:
     q_rep, i_rep, ib = _replicated(queries, items, block_rows, n_queries, n_items)
     if seen is not None:
         per_block = (
-            seen.select("qid", F.pmod(F.xxhash64("iid"), F.lit(ib)).alias("iblock"))
+            seen.select("qid", _block_of("iid", ib).alias("iblock"))
             .groupBy("qid", "iblock").agg(F.count(F.lit(1)).alias("extra"))
         )
         q_rep = q_rep.join(per_block, ["qid", "iblock"], "left")
