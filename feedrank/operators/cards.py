@@ -70,7 +70,8 @@ def news_cards(pairs: DataFrame, news: DataFrame, interactions: DataFrame,
     and the viewer's own flags.  Article text is joined last, after the rows
     are cut to what is shown."""
     facts = article_facts(news, interactions, preview_chars)
-    return viewer_flags(pairs.join(facts, "news_id"), interactions)
+    # a left join: a recommended id missing from news keeps its slot, with NULL card fields
+    return viewer_flags(pairs.join(facts, "news_id", "left"), interactions)
 
 
 def news_detail(requests: DataFrame, news: DataFrame, interactions: DataFrame) -> DataFrame:
