@@ -184,3 +184,63 @@ def near_duplicate_pairs(unit_vectors: DataFrame, min_score: float = 0.9,
         block_rows=block_rows,
     )
     return pairs.select(F.col("qid").alias("news_id"), F.col("iid").alias("other_id"), "score")
+
+
+def _within_block_scorer(k: int, dim: int):
+    def score(batches):
+        frames = [b for b in batches]
+        if not frames:
+            return
+        part = pd.concat(frames, ignore_index=True)
+        for _, grp in part.groupby("table"):
+            grp = grp.reset_index(drop=True)
+            items = grp.rename(columns={"qid": "iid", "indices": "item_indices", "weights": "item_weights"})
+            top = _top_k_scorer(k, dim, exclude_self=True)(grp.assign(extra=0), items)
+            if len(top):
+                yield top
+    return score
+
+
+def _projector(directions: np.ndarray, dim: int):
+    def project(batches):
+        for pdf in batches:
+            keys = _densify(pdf["indices"], pdf["weights"], dim) @ directions.T
+            for t in range(directions.shape[0]):
+                yield pd.DataFrame({
+                    "table": np.full(len(pdf), t, dtype=np.int32), "key": keys[:, t],
+                    "qid": pdf["qid"], "indices": pdf["indices"], "weights": pdf["weights"],
+                })
+    return project
+
+
+def approx_top_k(unit_vectors: DataFrame, k: int = 10, tables: int = 8, block_rows: int = 1024,
+                 seed: int = 42, dim: int = NUM_FEATURES) -> DataFrame:
+    """``(news_id, other_id, score, rank)``: each article's ``k`` best others
+    among articles that fall near it along random projections.
+
+    For each of ``tables`` random directions the articles are range-
+    partitioned on (projection, id) into blocks of about ``block_rows``, so
+    similar vectors, whose projections are correlated, tend to share a block;
+    each block is scored exactly with NumPy and only its top ``k`` per article
+    leaves the task.  Work grows with ``tables x articles x block_rows``
+    instead of the square of the articles, and the id in the sort key keeps
+    even a huge group of identical texts spread over bounded blocks.  Every
+    returned score is the exact rounded cosine; only recall is approximate."""
+    ship_package(unit_vectors.sparkSession)
+    n = unit_vectors.count()
+    blocks = _blocks(n, block_rows)
+    directions = np.random.default_rng(seed).standard_normal((tables, dim))
+    base = unit_vectors.select(F.col("news_id").alias("qid"), "indices", "weights")
+    copies = base.mapInPandas(
+        _projector(directions, dim),
+        schema="table int, key double, qid long, indices array<int>, weights array<double>",
+    )
+    ranged = copies.repartitionByRange(blocks * tables, "table", "key", "qid")
+    scored = ranged.select("table", "qid", "indices", "weights").mapInPandas(
+        _within_block_scorer(k, dim), schema=_SCORED
+    )
+    best = scored.groupBy("qid", "iid").agg(F.max("score").alias("score"))
+    w = Window.partitionBy("qid").orderBy(F.desc("score"), "iid")
+    return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        F.col("qid").alias("news_id"), F.col("iid").alias("other_id"), "score", F.col("rank").cast("int")
+    )

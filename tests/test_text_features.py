@@ -211,3 +211,15 @@ def test_profiles_sum_unit_vectors(spark):
     for p in profiles:
         assert list(p.indices) == sorted(p.indices)
         assert p.liked >= 1
+
+
+def test_approx_similar_recall_and_exact_scores(spark):
+    path = data_dir("sf0.1")
+    exact = {(r.news_id, r.other_id): r.score for r in text.content_similarity(spark, path).collect()}
+    approx = {(r.news_id, r.other_id): r.score for r in text.approx_similar_articles(spark, path).collect()}
+    assert len(set(exact) & set(approx)) >= 0.9 * len(exact)
+    unit = features.normalized(features.tfidf_features(Tables(spark, path).news)).toPandas().set_index("news_id")
+    dense = {i: dict(zip(r.indices, r.weights)) for i, r in unit.iterrows()}
+    for (a, b), s in list(approx.items())[:300]:
+        dot = sum(w * dense[b].get(i, 0.0) for i, w in dense[a].items())
+        assert s == pytest.approx(round(dot, 6), abs=1e-6)
