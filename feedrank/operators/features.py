@@ -64,6 +64,13 @@ def tfidf_features(news: DataFrame, model: PipelineModel | None = None) -> DataF
     return model.transform(_text(news)).select("news_id", *_sparse_arrays("tfidf", "weights"))
 
 
+def tfidf_table(news: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+    """``(news_id, indices, weights, tfidf)``: the arrays plus the MLlib
+    vector, for jobs that aggregate vectors in the JVM."""
+    model = model or fit_tfidf(news)
+    return model.transform(_text(news)).select("news_id", *_sparse_arrays("tfidf", "weights"), "tfidf")
+
+
 def tfidf_vectors(news: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """``(news_id, tfidf)`` with MLlib sparse vectors."""
     model = model or fit_tfidf(news)

@@ -59,13 +59,13 @@ def content_previews(spark: SparkSession, folder: str, n: int = 100) -> DataFram
 def _features(t: Tables, run: str | None = None) -> DataFrame:
     """TF-IDF arrays of every article; materialised under ``run`` when given,
     since the content jobs read them several times."""
-    feats = features.tfidf_features(t.news)
+    feats = features.tfidf_table(t.news)
     return write_table(feats, f"{run}/features") if run else feats
 
 
 def history_features(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return content.history_with_features(t.interactions, t.news, _features(t))
+    return content.history_with_features(t.interactions, t.news, features.tfidf_features(t.news))
 
 
 def user_content_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,16 +73,18 @@ def user_content_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return content.user_profiles(t.users, t.interactions, _features(t))
 
 
-def content_lists(users: DataFrame, interactions: DataFrame, feats: DataFrame) -> DataFrame:
-    """Content recommendations for every user from materialised features."""
-    profiles = content.user_profiles(users, interactions, feats)
+def content_lists(users: DataFrame, interactions: DataFrame, feats: DataFrame, run: str) -> DataFrame:
+    """Content recommendations for every user from materialised features;
+    the profiles are written under ``run`` first, since the scorer reads
+    them twice (to size its blocks and to score)."""
+    profiles = write_table(content.user_profiles(users, interactions, feats), f"{run}/profiles")
     return content.recommend_content(profiles, feats, interactions)
 
 
 def recommend_content(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = new_run_dir(spark, "recommend_content")
-    return content_lists(t.users, t.interactions, _features(t, run))
+    return content_lists(t.users, t.interactions, _features(t, run), run)
 
 
 def _ratings(t: Tables) -> DataFrame:
@@ -132,7 +134,7 @@ def blend_sources(users: DataFrame, news: DataFrame, interactions: DataFrame, fe
     if als_top is not None:
         als = collaborative.recommend_als(als_top, users, interactions)
         sources.append(("als", write_table(als, f"{run}/als")))
-    sources.append(("content", write_table(content_lists(users, interactions, feats), f"{run}/content")))
+    sources.append(("content", write_table(content_lists(users, interactions, feats, run), f"{run}/content")))
     sources.append(("popular", popular_lists(users, news, interactions)))
     return feed.blend_candidates(sources)
 

@@ -206,7 +206,7 @@ def test_recommend_content_matches_brute_force(spark, folder):
 def test_profiles_sum_unit_vectors(spark):
     path = data_dir("odd")
     t = Tables(spark, path)
-    feats = features.tfidf_features(t.news)
+    feats = features.tfidf_table(t.news)
     profiles = content.user_profiles(t.users, t.interactions, feats).collect()
     for p in profiles:
         assert list(p.indices) == sorted(p.indices)
