@@ -49,28 +49,31 @@ def _densify(indices: pd.Series, weights: pd.Series, dim: int) -> np.ndarray:
     return mat
 
 
-def _block_scores(q: pd.DataFrame, it: pd.DataFrame, dim: int, exclude_self: bool) -> tuple:
+def _block_scores(q: pd.DataFrame, it: pd.DataFrame, dim: int, exclude_self: bool,
+                  decimals: int | None = 6) -> tuple:
     q_ids = q["qid"].to_numpy(dtype=np.int64)
     order = np.argsort(it["iid"].to_numpy(dtype=np.int64), kind="stable")
     it = it.iloc[order]
     i_ids = it["iid"].to_numpy(dtype=np.int64)
     scores = _densify(q["indices"], q["weights"], dim) @ _densify(it["item_indices"], it["item_weights"], dim).T
-    scores = np.round(scores, 6)
+    if decimals is not None:
+        scores = np.round(scores, decimals)
     if exclude_self:
         scores[q_ids[:, None] == i_ids[None, :]] = -np.inf
     return q_ids, i_ids, scores
 
 
-def _top_k_scorer(k: int, dim: int, exclude_self: bool):
+def _top_k_scorer(k: int, dim: int, exclude_self: bool, floor: float | None = 0.0,
+                  decimals: int | None = 6):
     def score(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         if q.empty or it.empty:
             return pd.DataFrame({"qid": [], "iid": [], "score": []})
-        q_ids, i_ids, scores = _block_scores(q, it, dim, exclude_self)
+        q_ids, i_ids, scores = _block_scores(q, it, dim, exclude_self, decimals)
         extra = q["extra"].fillna(0).to_numpy(dtype=np.int64) if "extra" in q else np.zeros(len(q_ids), np.int64)
         out_q, out_i, out_s = [], [], []
         for r in range(len(q_ids)):
             row = scores[r]
-            cand = np.flatnonzero(row > 0)
+            cand = np.flatnonzero(row > floor) if floor is not None else np.flatnonzero(np.isfinite(row))
             want = k + int(extra[r])
             if cand.size > want:
                 cut = np.partition(row[cand], cand.size - want)[cand.size - want]
@@ -116,9 +119,11 @@ def _replicated(queries: DataFrame, items: DataFrame, block_rows: int,
 def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, exclude_self: bool = True,
                   seen: DataFrame | None = None, dim: int = NUM_FEATURES,
                   block_rows: int = BLOCK_ROWS, n_queries: int | None = None,
-                  n_items: int | None = None) -> DataFrame:
-    """``(qid, iid, score, rank)``: each query's ``k`` best items by rounded
-    cosine (score > 0), ties by item id.
+                  n_items: int | None = None, floor: float | None = 0.0,
+                  decimals: int | None = 6) -> DataFrame:
+    """``(qid, iid, score, rank)``: each query's ``k`` best items by dot
+    product rounded to ``decimals`` and above ``floor`` (for unit vectors:
+    cosine, by default > 0), ties by item id.
 
     ``queries (qid, indices, weights)`` and ``items (iid, indices, weights)``
     must be unit length.  ``seen (qid, iid)`` pairs are removed before the
@@ -140,7 +145,7 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, exclude_self:
     scored = (
         q_cols.groupBy("qblock", "iblock")
         .cogroup(i_cols.groupBy("qblock", "iblock"))
-        .applyInPandas(_top_k_scorer(k, dim, exclude_self), schema=_SCORED)
+        .applyInPandas(_top_k_scorer(k, dim, exclude_self, floor, decimals), schema=_SCORED)
     )
     if seen is not None:
         scored = scored.join(seen.select("qid", "iid"), ["qid", "iid"], "left_anti")
