@@ -223,3 +223,79 @@ def test_approx_similar_recall_and_exact_scores(spark):
     for (a, b), s in list(approx.items())[:300]:
         dot = sum(w * dense[b].get(i, 0.0) for i, w in dense[a].items())
         assert s == pytest.approx(round(dot, 6), abs=1e-6)
+
+
+def test_token_outputs_match_brute_force(spark):
+    path = data_dir("odd")
+    news = Tables(spark, path).news.collect()
+    words = {r.news_id: tokens(r.content) for r in news}
+    got_words = {r.news_id: list(r.words) for r in text.tokenize_news(spark, path).collect()}
+    assert got_words == words
+    counts = {}
+    for i, toks in words.items():
+        c = {}
+        for tok in toks:
+            c[bucket(tok)] = c.get(bucket(tok), 0) + 1
+        counts[i] = (sorted(c), [float(c[b]) for b in sorted(c)])
+    got_tf = {r.news_id: (list(r.indices), list(r.counts)) for r in text.hashing_term_frequencies(spark, path).collect()}
+    assert got_tf == counts
+    tfidf = brute_tfidf([(r.news_id, r.content) for r in news])
+    arrays = {r.news_id: list(r.feature_values) for r in text.tfidf_value_arrays(spark, path).collect()}
+    dense = {r.news_id: list(r.features) for r in text.dense_tfidf_vectors(spark, path).collect()}
+    for i, vec in tfidf.items():
+        assert arrays[i] == pytest.approx([vec[b] for b in sorted(vec)], rel=1e-9, abs=1e-12)
+        assert len(dense[i]) == 1000
+        assert dense[i] == pytest.approx([vec.get(b, 0.0) for b in range(1000)], rel=1e-9, abs=1e-12)
+    docs, occ = {}, {}
+    for toks in words.values():
+        for tok in toks:
+            if tok:
+                occ[tok] = occ.get(tok, 0) + 1
+        for tok in set(toks) - {""}:
+            docs[tok] = docs.get(tok, 0) + 1
+    got_df = {r.token: (r.docs, r.occurrences) for r in text.token_document_frequency(spark, path).collect()}
+    assert got_df == {tok: (docs[tok], occ[tok]) for tok in docs}
+
+
+def test_category_top_terms_match_brute_force(spark):
+    path = data_dir("odd")
+    per_cat = {}
+    for r in Tables(spark, path).news.collect():
+        if r.category is None:
+            continue
+        for tok in set(tokens(r.content)) - {""}:
+            key = (r.category, tok)
+            per_cat[key] = per_cat.get(key, 0) + 1
+    want = {}
+    for (cat, tok), n in per_cat.items():
+        want.setdefault(cat, []).append((-n, tok.encode("utf-8"), tok))
+    want = {(cat, rank + 1, tok, -n) for cat, lst in want.items()
+            for rank, (n, _, tok) in enumerate(sorted(lst)[:20])}
+    got = {(r.category, r.rank, r.token, r.docs) for r in text.category_top_terms(spark, path).collect()}
+    assert got == want
+
+
+def test_profiles_match_brute_force(spark):
+    path = data_dir("odd")
+    t = Tables(spark, path)
+    vectors = brute_tfidf([(r.news_id, r.content) for r in t.news.collect()])
+    users = {r.user_id for r in t.users.collect()}
+    sums, liked = {}, {}
+    for r in t.interactions.collect():
+        vec = vectors.get(r.news_id)
+        if r.react != "like" or r.user_id not in users or vec is None:
+            continue
+        norm = math.sqrt(sum(w * w for w in vec.values()))
+        if norm == 0:
+            continue
+        acc = sums.setdefault(r.user_id, {})
+        for b, w in vec.items():
+            acc[b] = acc.get(b, 0.0) + w / norm
+        liked[r.user_id] = liked.get(r.user_id, 0) + 1
+    got = {r.user_id: (r.liked, dict(zip(r.indices, r.weights)))
+           for r in recommend.user_content_profiles(spark, path).collect()}
+    assert got.keys() == sums.keys()
+    for u, acc in sums.items():
+        assert got[u][0] == liked[u]
+        want = {b: w for b, w in acc.items() if abs(w) > 1e-12}
+        assert got[u][1] == pytest.approx(want, rel=1e-9, abs=1e-9)
