@@ -11,14 +11,24 @@ from feedrank.plans.common import Tables, write_table
 from feedrank.session import new_run_dir
 
 
+def write_verdicts(feedback: DataFrame, path: str) -> DataFrame:
+    """Deduplicates and validates the log once and writes it below ``path``
+    in one folder per status: ``status=rejected`` is the quarantine (with the
+    reason), ``status=valid`` the events the state jobs consume."""
+    checked = fb.with_reason(feedback).dropDuplicates(["event_id"]).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    )
+    checked.write.partitionBy("status").parquet(path)
+    return feedback.sparkSession.read.parquet(path)
+
+
 def validate_feedback(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct event with its verdict; rejected events are also
-    written to a quarantine table with their reason."""
+    """Every distinct event with its verdict; rejected events land in the
+    quarantine folder of the written verdicts."""
     t = Tables(spark, folder)
     run = new_run_dir(spark, "validate_feedback")
-    _, rejected = fb.split_feedback(t.feedback)
-    write_table(rejected, f"{run}/quarantine")
-    return fb.validate_feedback(t.feedback)
+    verdicts = write_verdicts(t.feedback, f"{run}/checked")
+    return verdicts.select("event_id", (F.col("status") == "valid").alias("valid"), "reason")
 
 
 def dedupe_feedback(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,18 +70,25 @@ def apply_feedback_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch job: quarantine rejected events, write the new reaction state and
     the news table with new click totals, and report each article's counters.
 
-    Every output is a full overwrite derived only from the input tables, so a
-    rerun or a retried task rewrites the same rows and counts nothing twice."""
+    The raw log is scanned and deduplicated once: the verdicts are written
+    (valid events and the quarantine side by side), and the state and click
+    totals are derived from the written valid events.  Every output is a full
+    overwrite derived only from the input tables, so a rerun or a retried
+    task rewrites the same rows and counts nothing twice."""
     t = Tables(spark, folder)
     run = new_run_dir(spark, "apply_feedback_batch")
-    _, rejected = fb.split_feedback(t.feedback)
-    write_table(rejected, f"{run}/quarantine")
-    state = write_table(
-        fb.merge_interactions(t.interactions, t.feedback), f"{run}/interactions"
+    verdicts = write_verdicts(t.feedback, f"{run}/checked")
+    valid = verdicts.filter(F.col("status") == "valid").drop("status", "reason")
+    state = write_table(fb.merge_state(t.interactions, valid).drop(fb.STATE_KEY), f"{run}/interactions")
+    clicks = valid.filter(F.col("action") == "click").groupBy("news_id").agg(
+        F.count(F.lit(1)).alias("new_clicks")
     )
-    totals = fb.click_totals(t.news, t.feedback).select("news_id", "click_count")
     news = write_table(
-        t.news.drop("click_count").join(totals, "news_id", "left"), f"{run}/news"
+        t.news.join(clicks, "news_id", "left").select(
+            *[c for c in t.news.columns if c != "click_count"],
+            (F.coalesce("click_count", F.lit(0)) + F.coalesce("new_clicks", F.lit(0))).cast("bigint").alias("click_count"),
+        ),
+        f"{run}/news",
     )
     return news.select("news_id", "click_count").join(
         fb.reaction_counts(news, state), "news_id", "left"
