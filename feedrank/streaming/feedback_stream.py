@@ -2,19 +2,14 @@
 
 Delivery is at least once, so every job first drops redelivered events with
 Spark's stateful ``dropDuplicates`` on ``event_id`` (RocksDB state, no
-watermark: a copy arriving days later is still recognised).  State that the
-jobs maintain themselves (reaction state, counters, feeds) is written by
-``foreachBatch`` as one snapshot per micro-batch id, derived only from the
-previous batch's snapshot and the batch's events.  A batch replayed after a
-failure or restart gets the same events (the source offsets and the dedupe
-state are restored from the checkpoint) and rewrites the same snapshot, so
-nothing is applied twice.  A tiny commit table records which snapshots are
-complete.  Nothing expires: late events are merged by the same
+watermark: a copy arriving days later is still recognised).  The reaction
+state and the article counters are Parquet tables partitioned into hash
+buckets; ``foreachBatch`` rewrites only the buckets a micro-batch touches,
+with results staged under the batch id so that a batch replayed after a
+failure or restart (same events: the source offsets and the dedupe state are
+restored from the checkpoint) rewrites the same rows and adds nothing twice.
+Nothing expires: late events are merged by the same
 ``(priority, received_at, event_id)`` maximum as the batch jobs.
-
-Each snapshot rewrites the whole state table, which keeps the jobs simple
-and exactly-once on plain Parquet; a table format with ``MERGE`` would
-rewrite only the touched files.
 """
 
 from __future__ import annotations
@@ -121,39 +116,59 @@ def initial_counters(news: DataFrame, interactions: DataFrame) -> DataFrame:
     ).join(fb.reaction_counts(news, interactions), "news_id", "left")
 
 
-def advance_counters(previous: DataFrame, state: DataFrame, valid: DataFrame) -> DataFrame:
-    """Counters after one batch: its distinct click events are added, and the
-    like and hate counts of the articles it touched are recounted from the
-    new state (so a like turned into a hate lowers the like count)."""
-    clicks = valid.filter(F.col("action") == "click").groupBy("news_id").agg(
-        F.count(F.lit(1)).alias("delta")
-    )
-    touched = valid.select("news_id").distinct()
-    recount = fb.reaction_tallies(state.join(touched, "news_id", "left_semi")).withColumnRenamed(
-        "like_count", "new_like"
-    ).withColumnRenamed("hate_count", "new_hate")
-    touched_flag = touched.withColumn("touched", F.lit(True))
-    joined = (
-        previous.join(clicks, "news_id", "left")
-        .join(recount, "news_id", "left")
-        .join(touched_flag, "news_id", "left")
+def _bucket(cols: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except Exception:
+        return False
+    return True
+
+
+def batch_deltas(before: DataFrame, after: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per-article counter changes of one batch: its click events, and like
+    and hate counts of the pairs whose reaction changed (a like turned into a
+    hate is -1 like, +1 hate)."""
+    def flag(col, value):
+        return F.coalesce(F.col(col) == value, F.lit(False)).cast("int")
+
+    moved = after.select("user_id", "news_id", F.col("react").alias("new")).join(
+        before.select("user_id", "news_id", F.col("react").alias("old")), fb.PAIR, "left"
+    ).filter(~F.col("old").eqNullSafe(F.col("new")))
+    reactions = moved.groupBy("news_id").agg(
+        F.sum(flag("new", "like") - flag("old", "like")).alias("likes"),
+        F.sum(flag("new", "hate") - flag("old", "hate")).alias("hates"),
     )
-    return joined.select(
+    clicks = valid.filter(F.col("action") == "click").groupBy("news_id").agg(F.count(F.lit(1)).alias("clicks"))
+    return clicks.join(reactions, "news_id", "full").select(
         "news_id",
-        (F.col("click_count") + F.coalesce("delta", F.lit(0))).cast("bigint").alias("click_count"),
-        F.when(F.col("touched").isNotNull(), F.coalesce("new_like", F.lit(0))).otherwise(F.col("like_count"))
-        .cast("bigint").alias("like_count"),
-        F.when(F.col("touched").isNotNull(), F.coalesce("new_hate", F.lit(0))).otherwise(F.col("hate_count"))
-        .cast("bigint").alias("hate_count"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("clicks", "likes", "hates")],
     )
 
 
 class FeedbackStateJob:
     """Keeps reaction state, article counters, the top-popular list and,
-    optionally, every user's feed current as feedback arrives."""
+    optionally, every user's feed current as feedback arrives.
+
+    The state table is partitioned into ``state_buckets`` hash buckets of the
+    (user, article) pair and the counter table into ``counter_buckets``
+    buckets of the article.  A micro-batch reads and rewrites only the
+    buckets its events touch (Spark's dynamic partition overwrite), so its
+    cost follows the batch, not the accumulated state.  Exactly once:
+
+    * the merged buckets and the batch's counter deltas are first staged
+      under the batch id; a replay finds the deltas and reuses the staging,
+      and re-copying a staged bucket rewrites the same rows;
+    * every counter row records the last batch applied to it, so a replay
+      never adds a batch's clicks or reactions twice.
+    """
 
     def __init__(self, spark: SparkSession, root: str, news: DataFrame, interactions: DataFrame,
-                 users: DataFrame | None = None, feed_builder=None, refit_every: int = 1):
+                 users: DataFrame | None = None, feed_builder=None, refit_every: int = 1,
+                 state_buckets: int = 64, counter_buckets: int = 16):
         self.spark = spark
         self.root = root
         self.news = news
@@ -161,59 +176,115 @@ class FeedbackStateJob:
         self.users = users
         self.feed_builder = feed_builder
         self.refit_every = max(1, refit_every)
-        self.state = SnapshotStore(spark, root, "state")
-        self.counters = SnapshotStore(spark, root, "counters")
+        self.state_buckets = state_buckets
+        self.counter_buckets = counter_buckets
+        self.state_path = f"{root}/state"
+        self.counters_path = f"{root}/counters"
         self.top = SnapshotStore(spark, root, "top_popular")
         self.quarantine = SnapshotStore(spark, root, "quarantine")
         self.feeds = SnapshotStore(spark, root, "feed")
+        self.staged_state = SnapshotStore(spark, root, "staged_state")
+        self.staged_counters = SnapshotStore(spark, root, "staged_counters")
+        self.deltas = SnapshotStore(spark, root, "deltas")
         self.commits = Commits(spark, root)
 
-    def _previous(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        if batch_id == 0:
-            return fb.state_table(self.interactions), initial_counters(self.news, self.interactions)
-        return self.state.read(batch_id - 1), self.counters.read(batch_id - 1)
-
+    # -- tables ----------------------------------------------------------------
+    def _initialise(self) -> None:
+        if not _exists(self.spark, self.state_path):
+            state = fb.state_table(self.interactions).withColumn(
+                "bucket", _bucket(fb.PAIR, self.state_buckets))
+            state.write.mode("overwrite").partitionBy("bucket").parquet(self.state_path)
+        if not _exists(self.spark, self.counters_path):
+            counters = initial_counters(self.news, self.interactions).withColumn(
+                "applied_batch", F.lit(-1).cast("bigint")
+            ).withColumn("bucket", _bucket(["news_id"], self.counter_buckets))
+            counters.write.mode("overwrite").partitionBy("bucket").parquet(self.counters_path)
+
+    def _replace_buckets(self, staged: DataFrame, path: str) -> None:
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket").parquet(path)
+
+    def _buckets_of(self, path: str, buckets: list[int]) -> DataFrame:
+        return self.spark.read.parquet(path).filter(F.col("bucket").isin(buckets))
+
+    # -- one micro-batch -----------------------------------------------------------
     def per_batch(self, batch: DataFrame, batch_id: int) -> None:
-        prev_state, prev_counters = self._previous(batch_id)
         checked = fb.with_reason(batch).persist()
         self.quarantine.write(checked.filter(F.col("reason").isNotNull()), batch_id)
-        valid = checked.filter(F.col("reason").isNull()).drop("reason")
-        state = self.state.write(fb.merge_state(prev_state, valid), batch_id)
-        counters = self.counters.write(advance_counters(prev_counters, state, valid), batch_id)
+        valid = checked.filter(F.col("reason").isNull()).drop("reason").withColumn(
+            "bucket", _bucket(fb.PAIR, self.state_buckets))
+        if not _exists(self.spark, self.deltas.path(batch_id)):
+            touched = [r.bucket for r in valid.select("bucket").distinct().collect()]
+            before = self._buckets_of(self.state_path, touched)
+            merged = fb.merge_state(before.drop("bucket"), valid.drop("bucket")).withColumn(
+                "bucket", _bucket(fb.PAIR, self.state_buckets))
+            staged = self.staged_state.write(merged, batch_id)
+            self.deltas.write(batch_deltas(before, staged, valid), batch_id)
+        staged = self.staged_state.read(batch_id)
+        self._replace_buckets(staged, self.state_path)
+        self._apply_counters(self.deltas.read(batch_id), batch_id)
+        counters = self.spark.read.parquet(self.counters_path)
         scores = counters.select(
             "news_id",
             (0.5 * F.col("click_count") + 0.5 * F.col("like_count")).cast("double").alias("popularity"),
         )
         self.top.write(popularity.top_popular(scores), batch_id)
         if self.feed_builder is not None:
-            refit = batch_id % self.refit_every == 0
-            news_now = self.news.drop("click_count").join(
-                counters.select("news_id", "click_count"), "news_id", "left"
-            )
-            feed = self.feed_builder(
-                self.users, news_now, state.drop(fb.STATE_KEY), f"{self.root}/feed_work/batch_id={batch_id}",
-                refit, f"{self.root}/feed_work/als_batch_id={batch_id - batch_id % self.refit_every}",
-            )
-            self.feeds.write(feed, batch_id)
+            self._refresh_feed(counters, batch_id)
         checked.unpersist()
         self.commits.add(batch_id)
 
+    def _apply_counters(self, deltas: DataFrame, batch_id: int) -> None:
+        touched = [r.bucket for r in deltas.select(
+            _bucket(["news_id"], self.counter_buckets).alias("bucket")).distinct().collect()]
+        current = self._buckets_of(self.counters_path, touched)
+        pending = F.col("applied_batch") < batch_id
+        joined = current.join(deltas, "news_id", "left")
+
+        def add(col, delta):
+            return F.when(pending, F.col(col) + F.coalesce(delta, F.lit(0))).otherwise(F.col(col))
+
+        updated = joined.select(
+            "news_id",
+            add("click_count", F.col("clicks")).cast("bigint").alias("click_count"),
+            add("like_count", F.col("likes")).cast("bigint").alias("like_count"),
+            add("hate_count", F.col("hates")).cast("bigint").alias("hate_count"),
+            F.when(pending & F.col("clicks").isNotNull(), F.lit(batch_id))
+            .otherwise(F.col("applied_batch")).cast("bigint").alias("applied_batch"),
+            "bucket",
+        )
+        self._replace_buckets(self.staged_counters.write(updated, batch_id), self.counters_path)
+
+    def _refresh_feed(self, counters: DataFrame, batch_id: int) -> None:
+        refit = batch_id % self.refit_every == 0
+        news_now = self.news.drop("click_count").join(
+            counters.select("news_id", "click_count"), "news_id", "left"
+        )
+        state = self.spark.read.parquet(self.state_path).select("user_id", "news_id", "react")
+        feed = self.feed_builder(
+            self.users, news_now, state, f"{self.root}/feed_work/batch_id={batch_id}",
+            refit, f"{self.root}/feed_work/als_batch_id={batch_id - batch_id % self.refit_every}",
+        )
+        self.feeds.write(feed, batch_id)
+
     def run(self, events: DataFrame) -> None:
+        self._initialise()
         run_available(deduplicated(events).writeStream.foreachBatch(self.per_batch), f"{self.root}/_checkpoint")
 
-    def latest(self, store: SnapshotStore, fallback: DataFrame) -> DataFrame:
-        last = self.commits.last()
-        return fallback if last is None else store.read(last)
-
+    # -- results -------------------------------------------------------------------
     def final_state(self) -> DataFrame:
-        return self.latest(self.state, self.interactions).select("user_id", "news_id", "react")
+        return self.spark.read.parquet(self.state_path).select("user_id", "news_id", "react")
 
     def final_counters(self) -> DataFrame:
-        return self.latest(self.counters, initial_counters(self.news, self.interactions))
+        return self.spark.read.parquet(self.counters_path).select(
+            "news_id", "click_count", "like_count", "hate_count")
 
     def final_top(self) -> DataFrame:
-        fallback = popularity.top_popular(popularity.popularity_scores(self.news, self.interactions))
-        return self.latest(self.top, fallback).select("rank", "news_id", "popularity")
+        scores = self.final_counters().select(
+            "news_id",
+            (0.5 * F.col("click_count") + 0.5 * F.col("like_count")).cast("double").alias("popularity"),
+        )
+        return popularity.top_popular(scores)
 
     def final_feed(self) -> DataFrame:
         last = self.commits.last()

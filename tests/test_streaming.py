@@ -108,3 +108,37 @@ def test_hourly_activity_equals_batch(spark, split_source):
     want = ev.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "news_id", "action").agg(
         F.count(F.lit(1)).alias("events"))
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "hourly")
+
+
+def test_feed_refresh_follows_final_state(spark, split_source):
+    from feedrank.plans.recommend import content_lists, popular_lists
+    from feedrank.plans.streaming import feed_builder
+
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    root = tempfile.mkdtemp(prefix="feedrank-run-")
+    job = fs.FeedbackStateJob(spark, root, t.news, t.interactions, users=t.users,
+                              feed_builder=feed_builder(t.news, root), refit_every=2)
+    job.run(_stream(spark, folder, split_source))
+    feed_rows = job.final_feed()
+    state = job.final_state()
+    counters = job.final_counters()
+    news_now = t.news.drop("click_count").join(counters.select("news_id", "click_count"), "news_id", "left")
+    popular = popular_lists(t.users, news_now, state)
+    feats = features_for(spark, t)
+    content_rows = content_lists(t.users, state, feats, tempfile.mkdtemp(prefix="feedrank-run-"))
+    got = {(r.user_id, r.news_id) for r in feed_rows.collect()}
+    want = {(r.user_id, r.news_id) for r in popular.collect()} | {(r.user_id, r.news_id) for r in content_rows.collect()}
+    assert want <= got
+    seen = {(r.user_id, r.news_id) for r in state.collect()}
+    assert not got & seen
+    final = {r.news_id: (r.click_count, r.like_count, r.hate_count) for r in counters.collect()}
+    for r in feed_rows.filter(F.col("click_count").isNotNull()).collect():
+        assert (r.click_count, r.like_count, r.hate_count) == final[r.news_id]
+
+
+def features_for(spark, t):
+    from feedrank.operators import features
+    from feedrank.plans.common import write_table
+
+    return write_table(features.tfidf_table(t.news), tempfile.mkdtemp(prefix="feedrank-run-") + "/f")
