@@ -19,6 +19,12 @@ def user_history(interactions: DataFrame, users: DataFrame | None = None) -> Dat
     return pairs.distinct()
 
 
+def exclude_seen(candidates: DataFrame, history: DataFrame) -> DataFrame:
+    """Drops candidate rows whose (user_id, news_id) has any stored row,
+    hates and 'none' included; a shuffle (or broadcast) anti join on the pair."""
+    return candidates.join(history.select("user_id", "news_id"), ["user_id", "news_id"], "left_anti")
+
+
 def resolve_users(names: DataFrame, users: DataFrame) -> DataFrame:
     """``(username, user_id, found)`` for the distinct non-NULL names given.
 

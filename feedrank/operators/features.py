@@ -11,8 +11,8 @@ there are.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, HashingTF, Tokenizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +82,32 @@ def dense_tfidf(news: DataFrame, model: PipelineModel | None = None) -> DataFram
     return tfidf_vectors(news, model).select("news_id", vector_to_array("tfidf").alias("features"))
 
 
+def vector_values(df: DataFrame, vector_col: str, dense: bool = False,
+                  out_col: str = "feature_values") -> DataFrame:
+    """Adds a vector column's stored values as an array (sparse indices are
+    dropped; NULL gives []), or with ``dense`` every entry of the vector."""
+    if dense:
+        values = F.when(F.col(vector_col).isNotNull(), vector_to_array(vector_col))
+    else:
+        values = F.unwrap_udt(F.col(vector_col))["values"]
+    return df.withColumn(out_col, F.coalesce(values, F.array().cast("array<double>")))
+
+
+def arrays_to_vectors(df: DataFrame, array_col: str, out_col: str = "feature_vector") -> DataFrame:
+    """Adds a dense MLlib vector made from an array-of-doubles column."""
+    return df.withColumn(out_col, array_to_vector(F.col(array_col)))
+
+
+def assemble_features(df: DataFrame, cols: list[str], sizes: list[int],
+                      out_col: str = "assembled") -> DataFrame:
+    """Concatenates vector columns into one.  Declaring each column's size
+    lets the assembler run on an empty frame and on streams, where sizes
+    cannot be read from the first row."""
+    for col, size in zip(cols, sizes):
+        df = VectorSizeHint(inputCol=col, size=size, handleInvalid="error").transform(df)
+    return VectorAssembler(inputCols=list(cols), outputCol=out_col).transform(df)
+
+
 def tfidf_value_arrays(features: DataFrame) -> DataFrame:
     """``(news_id, feature_values)``: stored weights only, bucket numbers dropped."""
     return features.select("news_id", F.coalesce("weights", F.array().cast("array<double>")).alias("feature_values"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrank.operators.cards import exclude_seen
 from feedrank.operators.feedback import reaction_tallies
 
 TOP_POPULAR = 50
@@ -80,7 +81,7 @@ def recommend_popular(users: DataFrame, top: DataFrame, history: DataFrame) -> D
         F.col("item.popularity").alias("score"),
         F.col("item.rank").alias("top_rank"),
     )
-    unseen = offered.join(history.select("user_id", "news_id"), ["user_id", "news_id"], "left_anti")
+    unseen = exclude_seen(offered, history)
     w = Window.partitionBy("user_id").orderBy("top_rank")
     return unseen.select(
         "user_id", "news_id", "score", F.row_number().over(w).alias("rank")

@@ -168,14 +168,20 @@ def blocked_pairs_above(vectors: DataFrame, min_score: float, *, dim: int = NUM_
     )
 
 
-def content_similarity(unit_vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def content_similarity(unit_vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS,
+                       query_ids: DataFrame | None = None) -> DataFrame:
     """``(news_id, other_id, score, rank)``: each article's ``k`` most similar
     other articles; ``unit_vectors`` is ``(news_id, indices, weights)`` with
-    zero vectors removed and unit length."""
-    queries = unit_vectors.select(F.col("news_id").alias("qid"), "indices", "weights")
+    zero vectors removed and unit length.  ``query_ids`` (a ``news_id``
+    column) limits the articles asked about, which bounds the cost."""
+    queries = unit_vectors
+    if query_ids is not None:
+        queries = queries.join(query_ids.select("news_id").distinct(), "news_id", "left_semi")
+    queries = queries.select(F.col("news_id").alias("qid"), "indices", "weights")
     items = unit_vectors.select(F.col("news_id").alias("iid"), "indices", "weights")
     n = unit_vectors.count()
-    top = blocked_top_k(queries, items, k, block_rows=block_rows, n_queries=n, n_items=n)
+    n_q = n if query_ids is None else queries.count()
+    top = blocked_top_k(queries, items, k, block_rows=block_rows, n_queries=n_q, n_items=n)
     return top.select(
         F.col("qid").alias("news_id"), F.col("iid").alias("other_id"), "score", F.col("rank").cast("int")
     )
