@@ -278,3 +278,28 @@ def feedback_lag_quantiles(feedback: DataFrame, accuracy: int = 10000) -> DataFr
         F.col("q")[1].cast("double").alias("p90_s"),
         F.col("q")[2].cast("double").alias("p99_s"),
     )
+
+
+def feed_page_depth(requests: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per UTC day and requested page (NULL read as page 1): requests and
+    distinct resolved users, showing how deep readers page into the feed."""
+    req = requests.join(resolved.select("username", "user_id"), "username", "left")
+    return req.groupBy(
+        utc_day(F.col("ts")).alias("day"), F.coalesce(F.col("page"), F.lit(1)).cast("int").alias("page")
+    ).agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("user_id").alias("users"))
+
+
+def user_feedback_summary(feedback: DataFrame) -> DataFrame:
+    """Per user with valid feedback: events by action, distinct articles and
+    the first and last receipt time; one partial aggregate per user, so even
+    an account with a large share of the log is summed on every task first."""
+    ev = valid_events(feedback)
+    return ev.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("action") == "click").alias("clicks"),
+        F.count_if(F.col("action") == "like").alias("likes"),
+        F.count_if(F.col("action") == "hate").alias("hates"),
+        F.count_distinct("news_id").alias("articles"),
+        F.min(F.col("received_at").cast("timestamp")).alias("first_seen"),
+        F.max(F.col("received_at").cast("timestamp")).alias("last_seen"),
+    )

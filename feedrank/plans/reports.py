@@ -92,3 +92,12 @@ def approx_distinct_readers(spark: SparkSession, folder: str) -> DataFrame:
 
 def feedback_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rp.feedback_lag_quantiles(Tables(spark, folder).feedback)
+
+
+def feed_page_depth(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rp.feed_page_depth(t.feed_requests, cards.resolve_users(t.feed_requests, t.users))
+
+
+def user_feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.user_feedback_summary(Tables(spark, folder).feedback)
