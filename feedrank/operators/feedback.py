@@ -15,12 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrank.functions.reactions import (
-    PRIORITY_REACTION,
-    is_react,
-    react_priority,
-    rejection_reason,
-)
+from feedrank.functions.reactions import is_react, react_priority, rejection_reason
 
 STATE_KEY = "state_key"
 PAIR = ["user_id", "news_id"]

@@ -23,7 +23,7 @@ def utc_day(ts: Column) -> Column:
 
 
 def _flag(df: DataFrame, name: str) -> DataFrame:
-    return df.select(*df.columns).withColumn(name, F.lit(True))
+    return df.withColumn(name, F.lit(True))
 
 
 def category_engagement(news: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def daily_category_activity(feedback: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def _copy_groups(df: DataFrame, id_col: str, fingerprint: Column, canonical: Column) -> DataFrame:
+def _copy_groups(df: DataFrame, fingerprint: Column, canonical: Column) -> DataFrame:
     """Rows whose fingerprint is shared with another row, with the group's
     canonical value and size.  The group statistics are one partially
     aggregated row per group, joined back to the members, so a very large
@@ -99,7 +99,7 @@ def duplicate_articles(news: DataFrame) -> DataFrame:
     exactly repeats another's; texts are compared by SHA-256 and length."""
     eligible = news.filter(F.col("content").isNotNull() & ~is_blank(F.col("content")))
     fp = F.concat_ws(":", F.sha2(F.col("content"), 256), F.length("content").cast("string"))
-    return _copy_groups(eligible.select("news_id", "content"), "news_id", fp, F.min("news_id")).select(
+    return _copy_groups(eligible.select("news_id", "content"), fp, F.min("news_id")).select(
         "news_id", F.col("canonical").alias("canonical_id"), "copies"
     )
 
@@ -109,7 +109,7 @@ def duplicate_corpus_files(files: DataFrame) -> DataFrame:
     repeat another file's; bytes are compared by SHA-256 and length."""
     eligible = files.filter(F.col("length") > 0).select("path", "content", "length")
     fp = F.concat_ws(":", F.sha2(F.col("content"), 256), F.col("length").cast("string"))
-    return _copy_groups(eligible, "path", fp, F.min("path")).select(
+    return _copy_groups(eligible, fp, F.min("path")).select(
         "path", F.col("canonical").alias("canonical_path"), "copies"
     )
 

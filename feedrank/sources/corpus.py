@@ -11,7 +11,7 @@ Python decoder that tries the fallback encodings in order.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,8 +151,6 @@ def assign_ids(df: DataFrame, order_col: str, start: object = 0, id_col: str = "
 
 
 def _whole_table_window():
-    from pyspark.sql import Window
-
     # runs over the per-partition size table only: one row per partition
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
