@@ -119,3 +119,34 @@ def test_worked_blend_and_pages(spark):
     assert feed.paginate(blended, per_page=2, page=4).count() == 0
     with pytest.raises(ValueError):
         feed.paginate(blended, page=0)
+
+
+def test_blend_pages_and_coverage_match_python(spark):
+    path = data_dir("odd")
+    popular = recommend.recommend_popular(spark, path).toPandas()
+    content_rows = recommend.recommend_content(spark, path).toPandas()
+    slots = {}
+    for priority, (name, df) in enumerate([("content", content_rows), ("popular", popular)]):
+        for r in df.itertuples():
+            key = (r.user_id, r.news_id)
+            slot = (r.rank, priority, name)
+            if key not in slots or slot < slots[key]:
+                slots[key] = slot
+    per_user = {}
+    for (u, n), slot in slots.items():
+        per_user.setdefault(u, []).append((slot, n))
+    want = {}
+    for u, items in per_user.items():
+        for pos, (slot, n) in enumerate(sorted(items), start=1):
+            want[(u, n)] = (slot[2], pos)
+    got = {(r.user_id, r.news_id): (r.source, r.position) for r in recommend.blend_candidates(spark, path).collect()}
+    assert got == want
+    pages = {(r.user_id, r.news_id): r.page for r in recommend.paginate_feed(spark, path).collect()}
+    assert pages == {k: (pos - 1) // 6 + 1 for k, (_, pos) in want.items()}
+    coverage = {r.source: (r.rows, r.users, r.articles) for r in recommend.feed_source_coverage(spark, path).collect()}
+    expect = {}
+    for src in ("content", "popular"):
+        keys = [k for k, (s, _) in want.items() if s == src]
+        if keys:
+            expect[src] = (len(keys), len({u for u, _ in keys}), len({n for _, n in keys}))
+    assert coverage == expect
