@@ -87,7 +87,9 @@ def decode_files(files: DataFrame, encodings: tuple[str, ...] = DEFAULT_ENCODING
     strictly, ``content`` that text with CRLF and lone CR turned into LF (a
     byte-order mark stays as U+FEFF), ``error`` a message when none does.
     When UTF-8 comes first, valid UTF-8 is decoded in the JVM and its bytes
-    are not sent to Python at all."""
+    are not sent to Python at all; the other files reach Python in Arrow
+    batches that Spark caps in bytes (``spark.sql.execution.arrow.maxBytesPerBatch``),
+    so long files do not inflate a batch."""
     ship_package(files.sparkSession)
     utf8_first = encodings[0].replace("_", "-").lower() in ("utf-8", "utf8")
     if utf8_first:

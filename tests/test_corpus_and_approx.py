@@ -142,3 +142,28 @@ def test_heavy_hitters_within_bounds(spark):
     got = {r.news_id: (r.clicks, r.share) for r in reports.approx_heavy_hitter_articles(spark, path).collect()}
     assert {n for n, c in clicks.items() if c >= 0.01 * total} <= set(got)
     assert all(clicks[n] >= 0.005 * total and abs(c - clicks[n]) <= 0.001 * total for n, (c, _) in got.items())
+
+
+def test_scan_corpus_reads_chosen_folders(spark, tmp_path):
+    # a made-up corpus written for the test
+    files = {
+        "体育12/a.txt": "新闻".encode("utf-8"),
+        "体育12/b.txt": "新闻".encode("gbk"),
+        "体育12/.hidden.txt": b"x",
+        "体育12/empty.txt": b"",
+        "World7/c.txt": b"caf\xe9",
+        "draft/d.txt": b"skip me",
+    }
+    for rel, data in files.items():
+        path = tmp_path / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(data)
+    scanned = corpus_src.scan_corpus(spark, str(tmp_path), ["体育12", "World7"])
+    decoded = {r.path.rsplit("/", 2)[-2] + "/" + r.path.rsplit("/", 1)[-1]: (r.encoding, r.content)
+               for r in corpus_src.decode_files(scanned).collect()}
+    assert decoded == {"体育12/a.txt": ("utf-8", "新闻"), "体育12/b.txt": ("gbk", "新闻"),
+                       "World7/c.txt": ("latin1", "café")}
+    folders = spark.createDataFrame([("体育12", True), ("World7", True), ("draft", False)], "folder string, listed boolean")
+    listed = {r.raw_category for r in corpus_src.corpus_listing(
+        corpus_src.scan_corpus(spark, str(tmp_path)), folders).collect()}
+    assert listed == {"体育12", "World7"}
