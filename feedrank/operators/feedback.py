@@ -6,13 +6,15 @@ the stored row.  The current reaction is the maximum candidate by
 anything and the latest wins, a click only inserts 'click' or upgrades
 'none'.  A maximum ignores input order and duplicates, so the same aggregate
 serves batch runs, incremental upserts and every micro-batch of a stream, and
-Spark computes it with map-side partial aggregation, so a viral article or a
-busy account never lands whole in one task.
+Spark computes it as a hash aggregate with map-side partial aggregation, so a
+viral article or a busy account never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.reactions import is_react, react_priority, rejection_reason
@@ -64,51 +66,104 @@ def dedupe_feedback(feedback: DataFrame) -> DataFrame:
     return feedback.dropDuplicates(["event_id"])
 
 
-def _state_candidates(interactions: DataFrame) -> DataFrame:
-    """Stored rows as candidates; a row that already carries its merge key
+# The fold key packs (priority, is_event, received_at, event_id, reaction)
+# into one unsigned integer below 2**124, held as decimal(38, 0) so that the
+# fold is a plain hash aggregate (a max over a fixed-width value) rather than
+# a sort-based one.  From the high bits down:
+#   3 bits   priority * 2 + is_event
+#   54 bits  microseconds since the epoch + 2**53 (0 for a stored row)
+#   64 bits  event_id + 2**63 (0 for a stored row)
+#   3 bits   reaction code: none 0, click 1, like 2, hate 3, any other stored value 4
+REACT_CODES = {"none": 0, "click": 1, "like": 2, "hate": 3}
+OTHER_CODE = 4
+_KEY_TYPE = "decimal(38,0)"
+_RANK_UNIT = Decimal(2 ** 121)
+_TIME_UNIT = Decimal(2 ** 67)
+_TIME_OFFSET = 2 ** 53
+_ID_OFFSET = Decimal(2 ** 63)
+
+
+def _react_code(react: Column) -> Column:
+    code = F.lit(OTHER_CODE)
+    for value, number in REACT_CODES.items():
+        code = F.when(react == value, F.lit(number)).otherwise(code)
+    return code
+
+
+def _fold_key(priority: Column, is_event: int, micros: Column, event_id: Column, code: Column) -> Column:
+    rank = (priority * 2 + F.lit(is_event)).cast(_KEY_TYPE)
+    return (
+        rank * F.lit(_RANK_UNIT)
+        + micros.cast(_KEY_TYPE) * F.lit(_TIME_UNIT)
+        + event_id.cast(_KEY_TYPE) * F.lit(Decimal(8))
+        + code.cast(_KEY_TYPE)
+    )
+
+
+def _key_code(key: Column) -> Column:
+    return (key % F.lit(Decimal(8))).cast("int")
+
+
+def _decoded_react(key: Column) -> Column:
+    code = _key_code(key)
+    react = F.lit(None).cast("string")
+    for value, number in REACT_CODES.items():
+        react = F.when(code == number, F.lit(value)).otherwise(react)
+    return react
+
+
+def _stored_candidates(interactions: DataFrame, priority: Column | None = None) -> DataFrame:
+    """Stored rows as candidates; a row that already carries its fold key
     (a state table written by :func:`merge_state`) keeps it."""
     if STATE_KEY in interactions.columns:
-        return interactions.select("user_id", "news_id", STATE_KEY)
-    key = F.struct(
-        react_priority(F.col("react")).alias("priority"),
-        F.lit(0).alias("is_event"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("bigint").alias("event_id"),
-        F.col("react").alias("react"),
-    )
-    return interactions.select("user_id", "news_id", key.alias(STATE_KEY))
+        return interactions.select("user_id", "news_id", "react", STATE_KEY)
+    priority = react_priority(F.col("react")) if priority is None else priority
+    key = _fold_key(priority, 0, F.lit(0), F.lit(0), _react_code(F.col("react")))
+    return interactions.select("user_id", "news_id", "react", key.alias(STATE_KEY))
 
 
 def _event_candidates(events: DataFrame) -> DataFrame:
-    key = F.struct(
-        react_priority(F.col("action")).alias("priority"),
-        F.lit(1).alias("is_event"),
-        F.col("received_at").cast("timestamp").alias("received_at"),
-        F.col("event_id").alias("event_id"),
-        F.col("action").alias("react"),
-    )
+    micros = F.unix_micros(F.col("received_at").cast("timestamp")) + F.lit(_TIME_OFFSET)
+    event_id = F.col("event_id").cast(_KEY_TYPE) + F.lit(_ID_OFFSET)
+    key = _fold_key(react_priority(F.col("action")), 1, micros, event_id, _react_code(F.col("action")))
     return events.select("user_id", "news_id", key.alias(STATE_KEY))
 
 
+def _fold(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """``(user_id, news_id, react, state_key)``: the greatest candidate per pair.
+
+    Only a stored value outside the four known reactions needs its text
+    back: the result, already hash-partitioned by the pair, is left-joined to
+    the stored rows holding such values (so only those few rows move), and
+    every other row decodes its reaction from the key."""
+    best = (
+        stored.select(*PAIR, STATE_KEY)
+        .unionByName(_event_candidates(events))
+        .groupBy(*PAIR)
+        .agg(F.max(STATE_KEY).alias(STATE_KEY))
+    )
+    odd_rows = stored.filter(_key_code(F.col(STATE_KEY)) == OTHER_CODE).select(
+        *PAIR, F.col("react").alias("stored_react"))
+    code = _key_code(F.col(STATE_KEY))
+    return best.join(odd_rows, PAIR, "left").select(
+        *PAIR,
+        F.when(code == OTHER_CODE, F.col("stored_react")).otherwise(_decoded_react(F.col(STATE_KEY))).alias("react"),
+        STATE_KEY,
+    )
+
+
 def state_table(interactions: DataFrame) -> DataFrame:
-    """Stored rows as a state table carrying their merge key."""
-    cand = _state_candidates(interactions)
-    return cand.select(*PAIR, F.col(f"{STATE_KEY}.react").alias("react"), STATE_KEY)
+    """Stored rows as a state table carrying their fold key."""
+    return _stored_candidates(interactions).select(*PAIR, "react", STATE_KEY)
 
 
 def merge_state(interactions: DataFrame, events: DataFrame) -> DataFrame:
-    """New state with its merge key: ``(user_id, news_id, react, state_key)``.
+    """New state with its fold key: ``(user_id, news_id, react, state_key)``.
 
     ``events`` must already be valid; repeats are harmless.  Feeding the
     result back in as ``interactions`` continues the fold exactly, which is
     how the streaming jobs carry state between micro-batches."""
-    merged = (
-        _state_candidates(interactions)
-        .unionByName(_event_candidates(events))
-        .groupBy(*PAIR)
-        .agg(F.max(STATE_KEY).alias(STATE_KEY))
-    )
-    return merged.select(*PAIR, F.col(f"{STATE_KEY}.react").alias("react"), STATE_KEY)
+    return _fold(_stored_candidates(interactions), events)
 
 
 def merge_interactions(interactions: DataFrame, feedback: DataFrame) -> DataFrame:
@@ -118,32 +173,11 @@ def merge_interactions(interactions: DataFrame, feedback: DataFrame) -> DataFram
 
 
 def upsert_reactions(interactions: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Valid like and hate events only: insert or overwrite, the latest wins."""
+    """Valid like and hate events only: insert or overwrite, the latest wins.
+    Every stored value ranks below any event, so it stays only without one."""
     events = valid_events(feedback, actions=("like", "hate"), dedupe=False)
-    stored = interactions.select(
-        *PAIR,
-        F.struct(
-            F.lit(0).alias("is_event"),
-            F.lit(None).cast("timestamp").alias("received_at"),
-            F.lit(None).cast("bigint").alias("event_id"),
-            F.col("react"),
-        ).alias("k"),
-    )
-    incoming = events.select(
-        *PAIR,
-        F.struct(
-            F.lit(1).alias("is_event"),
-            F.col("received_at").cast("timestamp").alias("received_at"),
-            F.col("event_id"),
-            F.col("action").alias("react"),
-        ).alias("k"),
-    )
-    return (
-        stored.unionByName(incoming)
-        .groupBy(*PAIR)
-        .agg(F.max("k").alias("k"))
-        .select(*PAIR, F.col("k.react").alias("react"))
-    )
+    stored = _stored_candidates(interactions.select(*PAIR, "react"), priority=F.lit(0))
+    return _fold(stored, events).drop(STATE_KEY)
 
 
 def record_clicks(interactions: DataFrame, feedback: DataFrame) -> DataFrame:

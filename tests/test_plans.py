@@ -53,3 +53,9 @@ def test_feedback_scans_read_only_used_columns(spark):
     assert schemas and all("received_at" not in s for s in schemas)
     plan = formatted_plan(state.click_totals(spark, data_dir("sf0.01")))
     assert all("ts:" not in s and "received_at" not in s for s in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan))
+
+
+def test_reaction_fold_is_a_hash_aggregate(spark):
+    plan = formatted_plan(state.merge_interactions(spark, data_dir("sf0.01")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 2
