@@ -34,16 +34,16 @@ def validate_feedback(feedback: DataFrame) -> DataFrame:
     """``(event_id, valid, reason)``, one row per distinct event id.
 
     Redelivered copies are identical, so the verdict is computed per row and
-    the narrow three-column result is deduplicated (one shuffle by event id)."""
+    the narrow three-column result is deduplicated (one shuffle)."""
     checked = with_reason(feedback).select(
         "event_id", F.col("reason").isNull().alias("valid"), "reason"
     )
-    return checked.dropDuplicates(["event_id"])
+    return checked.distinct()
 
 
 def split_feedback(feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid, rejected)`` events, each event id once; rejected rows carry ``reason``."""
-    checked = with_reason(feedback).dropDuplicates(["event_id"])
+    checked = dedupe_feedback(with_reason(feedback))
     valid = checked.filter(F.col("reason").isNull()).drop("reason")
     rejected = checked.filter(F.col("reason").isNotNull())
     return valid, rejected
@@ -58,12 +58,17 @@ def valid_events(feedback: DataFrame, actions: tuple[str, ...] | None = None,
     events = with_reason(feedback).filter(F.col("reason").isNull()).drop("reason")
     if actions is not None:
         events = events.filter(F.col("action").isin(*actions))
-    return events.dropDuplicates(["event_id"]) if dedupe else events
+    return dedupe_feedback(events) if dedupe else events
 
 
 def dedupe_feedback(feedback: DataFrame) -> DataFrame:
-    """One row per event id, all columns unchanged, nothing else filtered."""
-    return feedback.dropDuplicates(["event_id"])
+    """One row per event id, all columns unchanged, nothing else filtered.
+
+    Redelivered copies repeat the whole row, so dropping repeated rows is
+    dropping repeated event ids; as a distinct over the row it plans as a
+    hash aggregate (the columns are grouping keys), where keeping the first
+    row per id would need a sort-based aggregate over the whole log."""
+    return feedback.distinct()
 
 
 # The fold key packs (priority, is_event, received_at, event_id, reaction)

@@ -15,7 +15,7 @@ def write_verdicts(feedback: DataFrame, path: str) -> DataFrame:
     """Deduplicates and validates the log once and writes it below ``path``
     in one folder per status: ``status=rejected`` is the quarantine (with the
     reason), ``status=valid`` the events the state jobs consume."""
-    checked = fb.with_reason(feedback).dropDuplicates(["event_id"]).withColumn(
+    checked = fb.dedupe_feedback(fb.with_reason(feedback)).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     )
     checked.write.partitionBy("status").parquet(path)

@@ -59,3 +59,9 @@ def test_reaction_fold_is_a_hash_aggregate(spark):
     plan = formatted_plan(state.merge_interactions(spark, data_dir("sf0.01")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+@pytest.mark.parametrize("job", [state.dedupe_feedback, reports.daily_feedback_activity, state.validate_feedback],
+                         ids=lambda j: j.__name__)
+def test_dedupe_is_a_hash_aggregate(spark, job):
+    assert "SortAggregate" not in formatted_plan(job(spark, data_dir("sf0.01")))
