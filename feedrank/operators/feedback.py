@@ -50,14 +50,19 @@ def split_feedback(feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def valid_events(feedback: DataFrame, actions: tuple[str, ...] | None = None,
-                 dedupe: bool = True) -> DataFrame:
-    """Valid events, optionally only some actions.
-
-    ``dedupe=False`` skips the shuffle by event id for consumers that are
-    idempotent under repeats (maxima, distinct counts)."""
+                 dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Valid events, optionally only some actions and only ``columns`` (with
+    ``event_id``).
+
+    Copies of an event are identical, so dropping repeated rows of the
+    projected columns still keeps each event once, and the scan reads only
+    those columns.  ``dedupe=False`` skips that shuffle for consumers that
+    are idempotent under repeats (maxima, distinct counts)."""
     events = with_reason(feedback).filter(F.col("reason").isNull()).drop("reason")
     if actions is not None:
         events = events.filter(F.col("action").isin(*actions))
+    if columns is not None:
+        events = events.select("event_id", *[c for c in columns if c != "event_id"])
     return dedupe_feedback(events) if dedupe else events
 
 
@@ -278,7 +283,7 @@ def reaction_flips(feedback: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     come from a window over ``(pair, bucket)``, flips across buckets from the
     last reaction of one non-empty bucket and the first of the next.  A pair
     with a huge history is therefore spread over many tasks instead of one."""
-    ev = valid_events(feedback, actions=("like", "hate")).select(
+    ev = valid_events(feedback, actions=("like", "hate"), columns=[*PAIR, "received_at", "action"]).select(
         *PAIR, "received_at", "event_id", "action",
         F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / (bucket_seconds * 1_000_000)).alias("bucket"),
     )

@@ -62,7 +62,7 @@ def user_reaction_summary(users: DataFrame, interactions: DataFrame) -> DataFram
 
 def daily_feedback_activity(feedback: DataFrame) -> DataFrame:
     """Per UTC day of ``ts`` and action: valid events, active users, touched articles."""
-    ev = valid_events(feedback).filter(F.col("ts").isNotNull())
+    ev = valid_events(feedback, columns=["ts", "user_id", "news_id", "action"]).filter(F.col("ts").isNotNull())
     return ev.groupBy(utc_day(F.col("ts")).alias("day"), "action").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
@@ -72,9 +72,8 @@ def daily_feedback_activity(feedback: DataFrame) -> DataFrame:
 
 def daily_category_activity(feedback: DataFrame, news: DataFrame) -> DataFrame:
     """Per UTC day, article category (NULL its own group) and action."""
-    ev = valid_events(feedback).filter(F.col("ts").isNotNull()).join(
-        news.select("news_id", "category"), "news_id"
-    )
+    ev = valid_events(feedback, columns=["ts", "user_id", "news_id", "action"]).filter(
+        F.col("ts").isNotNull()).join(news.select("news_id", "category"), "news_id")
     return ev.groupBy(utc_day(F.col("ts")).alias("day"), "category", "action").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
@@ -158,7 +157,7 @@ def _with_membership(df: DataFrame, key: str, ref: DataFrame, ref_key: str, flag
 
 def orphan_feedback(feedback: DataFrame, users: DataFrame, news: DataFrame) -> DataFrame:
     """Valid events whose user or article does not exist."""
-    ev = valid_events(feedback).select("event_id", "user_id", "news_id", "action")
+    ev = valid_events(feedback, columns=["user_id", "news_id", "action"])
     ev = _with_membership(ev, "user_id", users, "user_id", "unknown_user")
     ev = _with_membership(ev, "news_id", news, "news_id", "unknown_news")
     return ev.filter(F.col("unknown_user") | F.col("unknown_news")).select(
@@ -267,7 +266,7 @@ def approx_distinct_readers(feedback: DataFrame, lg_config_k: int = 14) -> DataF
 def feedback_lag_quantiles(feedback: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per UTC day of receipt: events and approximate 50th, 90th and 99th
     percentiles of the delay between action and receipt, in seconds."""
-    ev = valid_events(feedback).filter(F.col("ts").isNotNull())
+    ev = valid_events(feedback, columns=["received_at", "ts"]).filter(F.col("ts").isNotNull())
     lag = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / 1e6
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
     return ev.groupBy(utc_day(F.col("received_at")).alias("day")).agg(
@@ -293,7 +292,7 @@ def user_feedback_summary(feedback: DataFrame) -> DataFrame:
     """Per user with valid feedback: events by action, distinct articles and
     the first and last receipt time; one partial aggregate per user, so even
     an account with a large share of the log is summed on every task first."""
-    ev = valid_events(feedback)
+    ev = valid_events(feedback, columns=["user_id", "news_id", "action", "received_at"])
     return ev.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("action") == "click").alias("clicks"),
