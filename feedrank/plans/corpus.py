@@ -15,11 +15,13 @@ STRICT_ENCODINGS = ("utf-8", "gbk")
 
 
 def corpus_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Files directly inside listed corpus folders, with their raw label."""
     t = Tables(spark, folder)
     return corpus.corpus_listing(t.corpus_files, t.corpus_folders)
 
 
 def corpus_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every corpus file decoded by the fallback encodings, with the one used."""
     files = Tables(spark, folder).corpus_files
     return corpus.decode_files(files.select("path", "content")).select("path", "encoding", "content")
 
@@ -36,16 +38,19 @@ def corpus_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Every folder label with its digits removed."""
     folders = Tables(spark, folder).corpus_folders
     return folders.select("folder", _clean(F.col("folder")).alias("category"))
 
 
 def assign_news_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense new article ids in path order after the largest existing id."""
     t = Tables(spark, folder)
     return corpus.assign_ids(t.corpus_files.select("path"), "path", start=corpus.max_news_id(t.news))
 
 
 def corpus_encoding_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and empty files per folder and detected encoding."""
     return corpus.encoding_summary(Tables(spark, folder).corpus_files)
 
 

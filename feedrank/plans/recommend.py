@@ -18,22 +18,26 @@ FEED_COLUMNS = [
 
 
 def popularity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity of every article from stored clicks and current likes."""
     t = Tables(spark, folder)
     return popularity.popularity_scores(t.news, t.interactions)
 
 
 def top_popular(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty most popular articles, ties by id."""
     t = Tables(spark, folder)
     return popularity.top_popular(popularity.popularity_scores(t.news, t.interactions))
 
 
 def top_popular_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most popular articles of each category."""
     t = Tables(spark, folder)
     scores = popularity.popularity_scores(t.news, t.interactions)
     return popularity.top_popular_per_category(t.news, scores)
 
 
 def recommend_popular(spark: SparkSession, folder: str) -> DataFrame:
+    """The top fifty minus each user's seen articles."""
     t = Tables(spark, folder)
     return popular_lists(t.users, t.news, t.interactions)
 
@@ -50,6 +54,7 @@ def popular_first_page_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def content_previews(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """The short preview of each article shown on feed cards."""
     from feedrank.functions.text import preview
 
     news = Tables(spark, folder).news
@@ -64,11 +69,13 @@ def _features(t: Tables, run: str | None = None) -> DataFrame:
 
 
 def history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored reaction on a known article with its category and TF-IDF arrays."""
     t = Tables(spark, folder)
     return content.history_with_features(t.interactions, t.news, features.tfidf_features(t.news))
 
 
 def user_content_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's content profile: the sum of unit vectors of liked articles."""
     t = Tables(spark, folder)
     return content.user_profiles(t.users, t.interactions, _features(t))
 
@@ -82,6 +89,7 @@ def content_lists(users: DataFrame, interactions: DataFrame, feats: DataFrame, r
 
 
 def recommend_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's ten unseen articles closest to their content profile."""
     t = Tables(spark, folder)
     run = new_run_dir(spark, "recommend_content")
     return content_lists(t.users, t.interactions, _features(t, run), run)
@@ -92,6 +100,7 @@ def _ratings(t: Tables) -> DataFrame:
 
 
 def als_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """ALS predictions for every stored reaction."""
     t = Tables(spark, folder)
     ratings = _ratings(t)
     model = collaborative.als_fit(ratings)
@@ -99,6 +108,7 @@ def als_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rated user's ten best articles by ALS score."""
     t = Tables(spark, folder)
     return collaborative.als_top_k(collaborative.als_fit(_ratings(t)))
 
@@ -112,6 +122,7 @@ def fit_als_top(interactions: DataFrame) -> DataFrame | None:
 
 
 def recommend_als(spark: SparkSession, folder: str) -> DataFrame:
+    """ALS top lists without the articles each user has seen."""
     t = Tables(spark, folder)
     top = fit_als_top(t.interactions)
     if top is None:
@@ -159,12 +170,14 @@ def blend_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paginate_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The content-and-popular feed with the 1-based page of every entry."""
     t = Tables(spark, folder)
     blended = _blend(t, new_run_dir(spark, "paginate_feed"), with_als=False)
     return feed.paginate(blended).select("user_id", "news_id", "position", "page")
 
 
 def feed_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, users and distinct articles each source contributes to the feed."""
     t = Tables(spark, folder)
     return _coverage(_blend(t, new_run_dir(spark, "feed_source_coverage"), with_als=False))
 
@@ -176,6 +189,7 @@ def build_feed(t: Tables, run: str) -> DataFrame:
 
 
 def recommend_feed_all_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole feed job for every user, written as one table."""
     t = Tables(spark, folder)
     return build_feed(t, new_run_dir(spark, "recommend_feed_all_users"))
 
@@ -193,5 +207,6 @@ def serve_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_news_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail card answering every logged article view."""
     t = Tables(spark, folder)
     return cards.news_detail(t.detail_requests, t.news, t.interactions)
