@@ -131,6 +131,7 @@ def recommend_als(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popular_lists(users: DataFrame, news: DataFrame, interactions: DataFrame) -> DataFrame:
+    """The popular recommender over given frames: top fifty, seen ones removed."""
     top = popularity.top_popular(popularity.popularity_scores(news, interactions))
     return popularity.recommend_popular(users, top, interactions)
 
