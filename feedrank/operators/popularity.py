@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrank.operators.cards import exclude_seen
 from feedrank.operators.feedback import reaction_tallies
 
 TOP_POPULAR = 50
@@ -67,22 +66,34 @@ def recommend_popular(users: DataFrame, top: DataFrame, history: DataFrame) -> D
     has seen, renumbered; lists are cut before the exclusion and not refilled.
 
     The top list (at most ``n`` rows by construction) becomes one array value
-    through a scalar subquery, so every user row expands it locally: no join
-    and no shuffle of the user table.  Seen items go by an anti join on the
-    pair, and the per-user renumbering window holds at most ``n`` rows."""
-    ranked = top.agg(
+    through a scalar subquery, evaluated once.  History is cut to the listed
+    articles by that array (no join), so each user's seen part of the list
+    has at most ``n`` ids; those sets are joined to the users (one row per
+    user each, instead of ``n`` candidate rows per user), the seen ids are
+    dropped inside each row, and the rest is exploded with its position as
+    the new rank."""
+    items = top.agg(
         F.sort_array(F.collect_list(F.struct("rank", "news_id", "popularity"))).alias("items")
     ).scalar()
-    offered = users.select("user_id").filter(F.col("user_id").isNotNull()).select(
-        "user_id", F.explode(ranked).alias("item")
-    ).select(
+    listed_ids = top.agg(F.collect_list("news_id")).scalar()
+    seen = (
+        history.select("user_id", "news_id")
+        .filter(F.array_contains(listed_ids, F.col("news_id")))
+        .groupBy("user_id")
+        .agg(F.collect_set("news_id").alias("seen"))
+    )
+    remaining = F.filter(
+        "items", lambda x: ~F.coalesce(F.array_contains(F.col("seen"), x["news_id"]), F.lit(False))
+    )
+    per_user = (
+        users.select("user_id").filter(F.col("user_id").isNotNull())
+        .join(seen, "user_id", "left")
+        .withColumn("items", items)
+        .select("user_id", F.posexplode(remaining).alias("pos", "item"))
+    )
+    return per_user.select(
         "user_id",
         F.col("item.news_id").alias("news_id"),
         F.col("item.popularity").alias("score"),
-        F.col("item.rank").alias("top_rank"),
-    )
-    unseen = exclude_seen(offered, history)
-    w = Window.partitionBy("user_id").orderBy("top_rank")
-    return unseen.select(
-        "user_id", "news_id", "score", F.row_number().over(w).alias("rank")
+        (F.col("pos") + 1).cast("int").alias("rank"),
     )
