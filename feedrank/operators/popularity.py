@@ -71,9 +71,11 @@ def recommend_popular(users: DataFrame, top: DataFrame, history: DataFrame) -> D
     has at most ``n`` ids; those sets are joined to the users (one row per
     user each, instead of ``n`` candidate rows per user), the seen ids are
     dropped inside each row, and the rest is exploded with its position as
-    the new rank."""
+    the new rank.  Any further columns of ``top`` (card fields, say) ride
+    along in the array and come out on every user's rows."""
+    extra = [c for c in top.columns if c not in ("rank", "news_id", "popularity")]
     items = top.agg(
-        F.sort_array(F.collect_list(F.struct("rank", "news_id", "popularity"))).alias("items")
+        F.sort_array(F.collect_list(F.struct("rank", "news_id", "popularity", *extra))).alias("items")
     ).scalar()
     listed_ids = top.agg(F.collect_list("news_id")).scalar()
     seen = (
@@ -96,4 +98,5 @@ def recommend_popular(users: DataFrame, top: DataFrame, history: DataFrame) -> D
         F.col("item.news_id").alias("news_id"),
         F.col("item.popularity").alias("score"),
         (F.col("pos") + 1).cast("int").alias("rank"),
+        *[F.col(f"item.{c}").alias(c) for c in extra],
     )

@@ -43,13 +43,20 @@ def recommend_popular(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popular_first_page_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """Cards of each user's first six unseen popular articles."""
-    t = Tables(spark, folder)
-    first = popular_lists(t.users, t.news, t.interactions).filter(F.col("rank") <= feed.PER_PAGE).select("user_id", "news_id", "rank")
-    shown = cards.news_cards(first, t.news, t.interactions)
-    return shown.select(
-        "user_id", F.col("rank").cast("int").alias("rank"), "news_id", "category", "preview",
-        "click_count", "like_count", "hate_count", "liked", "hated",
+    """Cards of each user's first six unseen popular articles.
+
+    Card fields depend only on the article, so they are joined to the fifty
+    listed articles once and travel with the list to every user; no user row
+    is joined to the article table.  The viewer flags are false by
+    construction: a listed article the user has any row for is removed."""
+    t = Tables(spark, folder)
+    top = popularity.top_popular(popularity.popularity_scores(t.news, t.interactions))
+    facts = cards.article_facts(t.news, t.interactions).join(top.select("news_id"), "news_id", "left_semi")
+    listed = top.join(facts, "news_id")
+    lists = popularity.recommend_popular(t.users, listed, t.interactions)
+    return lists.filter(F.col("rank") <= feed.PER_PAGE).select(
+        "user_id", "rank", "news_id", "category", "preview", "click_count", "like_count", "hate_count",
+        F.lit(False).alias("liked"), F.lit(False).alias("hated"),
     )
 
 
