@@ -162,7 +162,8 @@ def feed_table(users: DataFrame, news: DataFrame, interactions: DataFrame, feats
                run: str, als_top: DataFrame | None) -> DataFrame:
     """Blended, paged and carded feed of every user, written to ``run/feed``."""
     paged = feed.paginate(blend_sources(users, news, interactions, feats, run, als_top))
-    carded = feed.feed_cards(paged, news, interactions)
+    listed = popularity.top_popular(popularity.popularity_scores(news, interactions)).select("news_id")
+    carded = feed.feed_cards(paged, news, interactions, listed=listed)
     return write_table(carded.select(*FEED_COLUMNS), f"{run}/feed")
 
 

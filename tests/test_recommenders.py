@@ -150,3 +150,25 @@ def test_blend_pages_and_coverage_match_python(spark):
         if keys:
             expect[src] = (len(keys), len({u for u, _ in keys}), len({n for _, n in keys}))
     assert coverage == expect
+
+
+def test_feed_card_fields_are_exact(spark):
+    path = data_dir("odd")
+    t = Tables(spark, path)
+    news = {r.news_id: r for r in t.news.collect()}
+    likes, hates = {}, {}
+    for r in t.interactions.collect():
+        if r.react == "like":
+            likes[r.news_id] = likes.get(r.news_id, 0) + 1
+        elif r.react == "hate":
+            hates[r.news_id] = hates.get(r.news_id, 0) + 1
+    for r in recommend.recommend_feed_all_users(spark, path).collect():
+        a = news.get(r.news_id)
+        if a is None:
+            assert r.category is None and r.click_count is None
+            continue
+        text = a.content or ""
+        assert r.category == a.category
+        assert r.preview == (text[:100] + "..." if len(text) > 100 else text)
+        assert r.click_count == (a.click_count or 0)
+        assert (r.like_count, r.hate_count) == (likes.get(r.news_id, 0), hates.get(r.news_id, 0))
