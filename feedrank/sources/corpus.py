@@ -39,13 +39,20 @@ def scan_corpus(spark: SparkSession, root: str, folders: list[str] | None = None
     )
 
 
+def in_listed_folder(folders: DataFrame):
+    """A filter keeping files whose parent folder is a listed label folder.
+
+    The listed labels (one row per top-level folder) become one array through
+    a scalar subquery, so the file table is filtered where it is read: no
+    join, and no file content is shuffled."""
+    listed = folders.filter(F.col("listed")).agg(F.collect_set("folder")).scalar()
+    return F.array_contains(listed, parent_folder(F.col("path")))
+
+
 def corpus_listing(files: DataFrame, folders: DataFrame) -> DataFrame:
     """``(path, raw_category, length)`` for files directly inside a listed folder."""
-    listed = folders.filter(F.col("listed")).select(F.col("folder").alias("raw_category"))
-    return (
-        files.select("path", "length", parent_folder(F.col("path")).alias("raw_category"))
-        .join(listed, "raw_category", "left_semi")
-        .select("path", "raw_category", "length")
+    return files.filter(in_listed_folder(folders)).select(
+        "path", parent_folder(F.col("path")).alias("raw_category"), "length"
     )
 
 
@@ -167,8 +174,7 @@ def ingest_corpus(files: DataFrame, folders: DataFrame, news: DataFrame,
     """``(articles, rejected)``: listed files decoded into new articles
     ``(news_id, path, category, content, encoding)`` with ids after the
     largest existing one, and the undecodable files with their error."""
-    listing = corpus_listing(files, folders).select("path", "raw_category")
-    with_bytes = files.select("path", "length", "content").join(listing, "path", "left_semi")
+    with_bytes = files.select("path", "length", "content").filter(in_listed_folder(folders))
     decoded = decode_files(with_bytes, encodings)
     accepted, rejected = quarantine_split(decoded)
     articles = accepted.select(
