@@ -81,12 +81,13 @@ def daily_category_activity(feedback: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def _copy_groups(df: DataFrame, fingerprint: Column, canonical: Column) -> DataFrame:
-    """Rows whose fingerprint is shared with another row, with the group's
-    canonical value and size.  The group statistics are one partially
+def _copy_groups(df: DataFrame, key: str, fingerprint: Column, canonical: Column) -> DataFrame:
+    """``key`` values whose fingerprint is shared with another row, with the
+    group's canonical value and size.  Only the key and the fingerprint move
+    (never the text or bytes); the group statistics are one partially
     aggregated row per group, joined back to the members, so a very large
     copy group is never gathered into one task."""
-    keyed = df.withColumn("_fp", fingerprint).filter(F.col("_fp").isNotNull())
+    keyed = df.select(key, fingerprint.alias("_fp")).filter(F.col("_fp").isNotNull())
     groups = keyed.groupBy("_fp").agg(
         canonical.alias("canonical"), F.count(F.lit(1)).alias("copies")
     ).filter(F.col("copies") >= 2)
@@ -98,7 +99,7 @@ def duplicate_articles(news: DataFrame) -> DataFrame:
     exactly repeats another's; texts are compared by SHA-256 and length."""
     eligible = news.filter(F.col("content").isNotNull() & ~is_blank(F.col("content")))
     fp = F.concat_ws(":", F.sha2(F.col("content"), 256), F.length("content").cast("string"))
-    return _copy_groups(eligible.select("news_id", "content"), fp, F.min("news_id")).select(
+    return _copy_groups(eligible, "news_id", fp, F.min("news_id")).select(
         "news_id", F.col("canonical").alias("canonical_id"), "copies"
     )
 
@@ -108,7 +109,7 @@ def duplicate_corpus_files(files: DataFrame) -> DataFrame:
     repeat another file's; bytes are compared by SHA-256 and length."""
     eligible = files.filter(F.col("length") > 0).select("path", "content", "length")
     fp = F.concat_ws(":", F.sha2(F.col("content"), 256), F.col("length").cast("string"))
-    return _copy_groups(eligible, fp, F.min("path")).select(
+    return _copy_groups(eligible, "path", fp, F.min("path")).select(
         "path", F.col("canonical").alias("canonical_path"), "copies"
     )
 
