@@ -84,8 +84,9 @@ def news_detail(requests: DataFrame, news: DataFrame, interactions: DataFrame) -
     """One detail card per request: ``found``, ``title`` (the category), text,
     counters (NULL when not found) and the viewer's flags."""
     facts = article_facts(news, interactions, preview_chars=None).withColumn("found", F.lit(True))
-    joined = requests.select("request_id", "user_id", "news_id").join(facts, "news_id", "left")
-    flagged = viewer_flags(joined, interactions)
+    # flags first, on the narrow request rows, so the article text is shuffled once
+    flags = viewer_flags(requests.select("request_id", "user_id", "news_id"), interactions)
+    flagged = flags.join(facts, "news_id", "left")
     return flagged.select(
         "request_id", "news_id",
         F.coalesce("found", F.lit(False)).alias("found"),
