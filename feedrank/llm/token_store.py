@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedrank.llm.buffers import text_slices
-from feedrank.llm.tokenizers import TokenEncoder, local_vocabulary, share_vocabulary
+from feedrank.llm.tokenizers import share_vocabulary, worker_encoder
 from feedrank.session import ship_package
 
 _SHARD = "part int, name string, width int, first_id bigint, last_id bigint, documents bigint, ids bigint"
@@ -123,7 +123,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int) ->
             if not batch.num_rows:
                 continue
             if out is None:
-                encoder = TokenEncoder(local_vocabulary(name))
+                encoder = worker_encoder(name)
                 end = np.array([end_id], encoder.dtype).tobytes()
                 store, path = pa.fs.FileSystem.from_uri(folder)
                 shard = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"

@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,17 @@ def local_vocabulary(name: str) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(name: str) -> TokenEncoder:
+    """The encoder of this Python worker, which keeps its known pieces from task to task."""
+    return TokenEncoder(local_vocabulary(name))
+
+
+@lru_cache(maxsize=1)
+def worker_counter(name: str) -> TokenCounter:
+    return TokenCounter(local_vocabulary(name))
+
+
 def pieces(text: str) -> list[str]:
     """The text cut at blanks, tabs and line ends.  Rarer white space stays
     inside a piece, where the vocabulary's own rules treat it."""
@@ -239,7 +251,7 @@ def token_counts(vocabulary_name: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(local_vocabulary(vocabulary_name))
+        counter = worker_counter(vocabulary_name)
         for batch in batches:
             found: list[int] = []
             for part in text_slices(batch):
