@@ -2,18 +2,19 @@
 
 Delivery is at least once, so every job first drops redelivered events with
 Spark's stateful ``dropDuplicates`` on ``event_id`` (RocksDB state, no
-watermark: a copy arriving days later is still recognised).  The reaction
-state and the article counters are Parquet tables partitioned into hash
-buckets; ``foreachBatch`` rewrites only the buckets a micro-batch touches,
-with results staged under the batch id so that a batch replayed after a
-failure or restart (same events: the source offsets and the dedupe state are
-restored from the checkpoint) rewrites the same rows and adds nothing twice.
+watermark: a copy arriving days later is still recognised).  Nothing that was
+written is ever overwritten: a micro-batch adds the pairs it changed and its
+counter changes in folders of its own, a folder counts once Spark has marked it
+complete, and now and then everything so far is summed up in a new base.  A job
+stopped anywhere continues from the complete folders; what a lost attempt left
+is ignored and may be deleted, like anything older than the latest base.
 Nothing expires: late events are merged by the same
 ``(priority, received_at, event_id)`` maximum as the batch jobs.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import feedback as fb
 from feedrank.operators import popularity
+from feedrank.sources.tables import complete_folders
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -35,40 +37,39 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 @dataclass
-class SnapshotStore:
-    """Per-batch snapshots of one table below ``root``."""
+class BatchStore:
+    """One table below ``root`` with a folder for every micro-batch and attempt."""
 
     spark: SparkSession
     root: str
     name: str
 
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/{self.name}/batch_id={batch_id}"
+    def batches(self) -> dict[int, str]:
+        """The first complete folder of every batch."""
+        found: dict[int, str] = {}
+        for path in complete_folders(self.spark, f"{self.root}/{self.name}/batch_id=*/attempt=*"):
+            found.setdefault(int(path.split("/batch_id=")[1].split("/")[0]), path)
+        return found
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(batch_id))
-        return self.spark.read.parquet(self.path(batch_id))
-
-    def read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(batch_id))
-
-
-class Commits:
-    """Ids of micro-batches whose snapshots are complete."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = f"{root}/_commits"
-
-    def add(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.path)
-
-    def last(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.path).agg(F.max("batch_id")).first()
-        except Exception:
-            return None
-        return None if row is None else row[0]
+        """Writes the batch's table, unless an earlier attempt has completed it.
+        A repeated batch is still read to its end, as the stream's own
+        deduplication state is stored only then."""
+        path = self.batches().get(batch_id)
+        if path is None:
+            path = f"{self.root}/{self.name}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+            df.write.parquet(path)
+        else:
+            df.write.format("noop").mode("overwrite").save()
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read(self, schema: str, after: int = -2, before: int | None = None) -> DataFrame:
+        """The rows of all complete batches in between, with their ``batch_id``."""
+        paths = [p for k, p in self.batches().items() if k > after and (before is None or k < before)]
+        if not paths:
+            return self.spark.createDataFrame([], f"{schema}, batch_id bigint")
+        found = self.spark.read.schema(f"{schema}, batch_id bigint, attempt string")
+        return found.option("basePath", f"{self.root}/{self.name}").parquet(*paths).drop("attempt")
 
 
 def deduplicated(events: DataFrame) -> DataFrame:
@@ -89,9 +90,7 @@ def validate_stream(events: DataFrame, root: str) -> None:
     """Validates arriving events once each; verdicts, valid events and the
     quarantine (rejects with their reason) are written per batch."""
     spark = events.sparkSession
-    verdicts = SnapshotStore(spark, root, "verdicts")
-    valid_out = SnapshotStore(spark, root, "valid")
-    quarantine = SnapshotStore(spark, root, "quarantine")
+    verdicts, valid_out, quarantine = (BatchStore(spark, root, name) for name in ("verdicts", "valid", "quarantine"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         checked = fb.with_reason(batch).persist()
@@ -104,7 +103,7 @@ def validate_stream(events: DataFrame, root: str) -> None:
 
 
 def read_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/verdicts").select("event_id", "valid", "reason")
+    return BatchStore(spark, root, "verdicts").read("event_id bigint, valid boolean, reason string").drop("batch_id")
 
 
 # -- reaction state and counters ----------------------------------------------
@@ -116,18 +115,6 @@ def initial_counters(news: DataFrame, interactions: DataFrame) -> DataFrame:
     ).join(fb.reaction_counts(news, interactions), "news_id", "left")
 
 
-def _bucket(cols: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
-
-
 def batch_deltas(before: DataFrame, after: DataFrame, valid: DataFrame) -> DataFrame:
     """Per-article counter changes of one batch: its click events, and like
     and hate counts of the pairs whose reaction changed (a like turned into a
@@ -149,26 +136,25 @@ def batch_deltas(before: DataFrame, after: DataFrame, valid: DataFrame) -> DataF
     )
 
 
+_STATE = f"user_id bigint, news_id bigint, react string, {fb.STATE_KEY} decimal(38,0)"
+_COUNTERS = "news_id bigint, click_count bigint, like_count bigint, hate_count bigint"
+_DELTAS = "news_id bigint, clicks bigint, likes bigint, hates bigint"
+
+
 class FeedbackStateJob:
     """Keeps reaction state, article counters, the top-popular list and,
     optionally, every user's feed current as feedback arrives.
 
-    The state table is partitioned into ``state_buckets`` hash buckets of the
-    (user, article) pair and the counter table into ``counter_buckets``
-    buckets of the article.  A micro-batch reads and rewrites only the
-    buckets its events touch (Spark's dynamic partition overwrite), so its
-    cost follows the batch, not the accumulated state.  Exactly once:
-
-    * the merged buckets and the batch's counter deltas are first staged
-      under the batch id; a replay finds the deltas and reuses the staging,
-      and re-copying a staged bucket rewrites the same rows;
-    * every counter row records the last batch applied to it, so a replay
-      never adds a batch's clicks or reactions twice.
-    """
+    What a micro-batch writes follows the batch: the new state of the pairs it
+    touched and its counter changes.  Current state is the latest base with the
+    changes of later batches; every ``compact_every`` batches it becomes a new
+    base.  A batch counts once both of its tables are complete, and a replayed
+    batch finds them there, so nothing is added twice and nothing is lost,
+    wherever the job is stopped."""
 
     def __init__(self, spark: SparkSession, root: str, news: DataFrame, interactions: DataFrame,
                  users: DataFrame | None = None, feed_builder=None, refit_every: int = 1,
-                 state_buckets: int = 64, counter_buckets: int = 16):
+                 compact_every: int = 20):
         self.spark = spark
         self.root = root
         self.news = news
@@ -176,121 +162,87 @@ class FeedbackStateJob:
         self.users = users
         self.feed_builder = feed_builder
         self.refit_every = max(1, refit_every)
-        self.state_buckets = state_buckets
-        self.counter_buckets = counter_buckets
-        self.state_path = f"{root}/state"
-        self.counters_path = f"{root}/counters"
-        self.top = SnapshotStore(spark, root, "top_popular")
-        self.quarantine = SnapshotStore(spark, root, "quarantine")
-        self.feeds = SnapshotStore(spark, root, "feed")
-        self.staged_state = SnapshotStore(spark, root, "staged_state")
-        self.staged_counters = SnapshotStore(spark, root, "staged_counters")
-        self.deltas = SnapshotStore(spark, root, "deltas")
-        self.commits = Commits(spark, root)
-
-    # -- tables ----------------------------------------------------------------
-    def _initialise(self) -> None:
-        if not _exists(self.spark, self.state_path):
-            state = fb.state_table(self.interactions).withColumn(
-                "bucket", _bucket(fb.PAIR, self.state_buckets))
-            state.write.mode("overwrite").partitionBy("bucket").parquet(self.state_path)
-        if not _exists(self.spark, self.counters_path):
-            counters = initial_counters(self.news, self.interactions).withColumn(
-                "applied_batch", F.lit(-1).cast("bigint")
-            ).withColumn("bucket", _bucket(["news_id"], self.counter_buckets))
-            counters.write.mode("overwrite").partitionBy("bucket").parquet(self.counters_path)
-
-    def _replace_buckets(self, staged: DataFrame, path: str) -> None:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket").parquet(path)
-
-    def _buckets_of(self, path: str, buckets: list[int]) -> DataFrame:
-        return self.spark.read.parquet(path).filter(F.col("bucket").isin(buckets))
+        self.compact_every = max(1, compact_every)
+        self.base_state, self.base_counters, self.changes, self.deltas, self.top, self.quarantine, self.feeds = (
+            BatchStore(spark, root, name) for name in (
+                "base_state", "base_counters", "changes", "deltas", "top_popular", "quarantine", "feed"))
+
+    def _base(self, before: int | None = None) -> int:
+        """The batch up to which the latest complete base goes; -1 is the stored state."""
+        both = self.base_state.batches().keys() & self.base_counters.batches().keys()
+        return max(k for k in both if before is None or k < before)
+
+    def _state(self, before: int | None = None) -> DataFrame:
+        """Current state of every pair, or that before a batch."""
+        base = self._base(before)
+        rows = self.base_state.read(_STATE, base - 1, base + 1).union(self.changes.read(_STATE, base, before))
+        return rows.groupBy(*fb.PAIR).agg(
+            F.max_by("react", fb.STATE_KEY).alias("react"), F.max(fb.STATE_KEY).alias(fb.STATE_KEY))
+
+    def _counters(self) -> DataFrame:
+        base = self._base()
+        added = self.deltas.read(_DELTAS, base).groupBy("news_id").agg(
+            *[F.sum(c).alias(c) for c in ("clicks", "likes", "hates")])
+        return self.base_counters.read(_COUNTERS, base - 1, base + 1).join(added, "news_id", "left").select(
+            "news_id", *[(F.col(total) + F.coalesce(change, F.lit(0))).cast("bigint").alias(total)
+                         for total, change in (("click_count", "clicks"), ("like_count", "likes"), ("hate_count", "hates"))])
 
     # -- one micro-batch -----------------------------------------------------------
     def per_batch(self, batch: DataFrame, batch_id: int) -> None:
         checked = fb.with_reason(batch).persist()
         self.quarantine.write(checked.filter(F.col("reason").isNotNull()), batch_id)
-        valid = checked.filter(F.col("reason").isNull()).drop("reason").withColumn(
-            "bucket", _bucket(fb.PAIR, self.state_buckets))
-        if not _exists(self.spark, self.deltas.path(batch_id)):
-            touched = [r.bucket for r in valid.select("bucket").distinct().collect()]
-            before = self._buckets_of(self.state_path, touched)
-            merged = fb.merge_state(before.drop("bucket"), valid.drop("bucket")).withColumn(
-                "bucket", _bucket(fb.PAIR, self.state_buckets))
-            staged = self.staged_state.write(merged, batch_id)
-            self.deltas.write(batch_deltas(before, staged, valid), batch_id)
-        staged = self.staged_state.read(batch_id)
-        self._replace_buckets(staged, self.state_path)
-        self._apply_counters(self.deltas.read(batch_id), batch_id)
-        counters = self.spark.read.parquet(self.counters_path)
-        scores = counters.select(
-            "news_id",
-            (0.5 * F.col("click_count") + 0.5 * F.col("like_count")).cast("double").alias("popularity"),
-        )
-        self.top.write(popularity.top_popular(scores), batch_id)
+        valid = checked.filter(F.col("reason").isNull()).drop("reason")
+        if batch_id not in self.deltas.batches():
+            before = self._state(batch_id).join(valid.select(*fb.PAIR).distinct(), fb.PAIR, "left_semi")
+            merged = self.changes.write(fb.merge_state(before, valid), batch_id)
+            self.deltas.write(batch_deltas(before, merged, valid), batch_id)
+        if batch_id - self._base() >= self.compact_every:
+            self.base_state.write(self._state(), batch_id)
+            self.base_counters.write(self._counters(), batch_id)
+        self.top.write(self.final_top(), batch_id)
         if self.feed_builder is not None:
-            self._refresh_feed(counters, batch_id)
+            self._refresh_feed(batch_id)
         checked.unpersist()
-        self.commits.add(batch_id)
-
-    def _apply_counters(self, deltas: DataFrame, batch_id: int) -> None:
-        touched = [r.bucket for r in deltas.select(
-            _bucket(["news_id"], self.counter_buckets).alias("bucket")).distinct().collect()]
-        current = self._buckets_of(self.counters_path, touched)
-        pending = F.col("applied_batch") < batch_id
-        joined = current.join(deltas, "news_id", "left")
 
-        def add(col, delta):
-            return F.when(pending, F.col(col) + F.coalesce(delta, F.lit(0))).otherwise(F.col(col))
-
-        updated = joined.select(
-            "news_id",
-            add("click_count", F.col("clicks")).cast("bigint").alias("click_count"),
-            add("like_count", F.col("likes")).cast("bigint").alias("like_count"),
-            add("hate_count", F.col("hates")).cast("bigint").alias("hate_count"),
-            F.when(pending & F.col("clicks").isNotNull(), F.lit(batch_id))
-            .otherwise(F.col("applied_batch")).cast("bigint").alias("applied_batch"),
-            "bucket",
-        )
-        self._replace_buckets(self.staged_counters.write(updated, batch_id), self.counters_path)
-
-    def _refresh_feed(self, counters: DataFrame, batch_id: int) -> None:
+    def _refresh_feed(self, batch_id: int) -> None:
         refit = batch_id % self.refit_every == 0
         news_now = self.news.drop("click_count").join(
-            counters.select("news_id", "click_count"), "news_id", "left"
+            self._counters().select("news_id", "click_count"), "news_id", "left"
         )
-        state = self.spark.read.parquet(self.state_path).select("user_id", "news_id", "react")
         feed = self.feed_builder(
-            self.users, news_now, state, f"{self.root}/feed_work/batch_id={batch_id}",
+            self.users, news_now, self.final_state(), f"{self.root}/feed_work/batch_id={batch_id}",
             refit, f"{self.root}/feed_work/als_batch_id={batch_id - batch_id % self.refit_every}",
         )
         self.feeds.write(feed, batch_id)
 
     def run(self, events: DataFrame) -> None:
-        self._initialise()
+        self.base_state.write(fb.state_table(self.interactions), -1)
+        self.base_counters.write(initial_counters(self.news, self.interactions), -1)
         run_available(deduplicated(events).writeStream.foreachBatch(self.per_batch), f"{self.root}/_checkpoint")
 
     # -- results -------------------------------------------------------------------
+    def last_batch(self) -> int | None:
+        return max(self.deltas.batches(), default=None)
+
     def final_state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path).select("user_id", "news_id", "react")
+        return self._state().drop(fb.STATE_KEY)
 
     def final_counters(self) -> DataFrame:
-        return self.spark.read.parquet(self.counters_path).select(
-            "news_id", "click_count", "like_count", "hate_count")
+        return self._counters()
 
     def final_top(self) -> DataFrame:
-        scores = self.final_counters().select(
+        scores = self._counters().select(
             "news_id",
             (0.5 * F.col("click_count") + 0.5 * F.col("like_count")).cast("double").alias("popularity"),
         )
         return popularity.top_popular(scores)
 
     def final_feed(self) -> DataFrame:
-        last = self.commits.last()
-        if last is None:
+        """The feed after the last batch."""
+        feeds = self.feeds.batches()
+        if not feeds:
             raise RuntimeError("no feedback has been processed yet")
-        return self.feeds.read(last)
+        return self.spark.read.parquet(feeds[max(feeds)])
 
 
 # -- hourly activity ------------------------------------------------------------
@@ -306,7 +258,7 @@ def hourly_activity_stream(events: DataFrame, root: str) -> None:
     counts = valid.groupBy(F.window(F.col("ts").cast("timestamp"), "1 hour"), "news_id", "action").agg(
         F.count(F.lit(1)).alias("events")
     ).select(F.col("window.start").alias("window_start"), "news_id", "action", "events")
-    updates = SnapshotStore(events.sparkSession, root, "updates")
+    updates = BatchStore(events.sparkSession, root, "updates")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         updates.write(batch, batch_id)
@@ -316,7 +268,8 @@ def hourly_activity_stream(events: DataFrame, root: str) -> None:
 
 def read_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     """The latest count of every (hour, article, action) over all batches."""
-    updates = spark.read.parquet(f"{root}/updates")
+    updates = BatchStore(spark, root, "updates").read(
+        "window_start timestamp, news_id bigint, action string, events bigint")
     return updates.groupBy("window_start", "news_id", "action").agg(
         F.max_by("events", "batch_id").cast("bigint").alias("events")
     )

@@ -57,7 +57,7 @@ def test_state_and_counters_equal_batch(spark, split_source):
     root = tempfile.mkdtemp(prefix="feedrank-run-")
     job = _job(spark, folder, root)
     job.run(_stream(spark, folder, split_source))
-    assert job.commits.last() == 2
+    assert job.last_batch() == 2
     assert_same_rows(spark_rows(job.final_state()),
                      spark_rows(fb.merge_interactions(t.interactions, t.feedback)), "state")
     state = fb.merge_interactions(t.interactions, t.feedback)
