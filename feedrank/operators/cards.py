@@ -98,5 +98,6 @@ def news_detail(requests: DataFrame, news: DataFrame, interactions: DataFrame) -
 
 
 def fetch_news(ids: DataFrame, news: DataFrame) -> DataFrame:
-    """Stored articles whose id occurs in ``ids``; unknown ids vanish."""
-    return news.join(ids.select("news_id"), "news_id", "left_semi")
+    """Stored articles whose id occurs in ``ids``; unknown ids vanish.  A much
+    requested id is reduced to one row before the join."""
+    return news.join(ids.select("news_id").distinct(), "news_id", "left_semi")

@@ -45,8 +45,12 @@ def hashing_tf(news: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
 
 def fit_tfidf(news: DataFrame, num_features: int = NUM_FEATURES) -> PipelineModel:
     """Tokenizer, hashing and the IDF fitted on every article (NULL text
-    included, as an empty document)."""
-    return Pipeline(stages=_stages(num_features)).fit(_text(news))
+    included, as an empty document).  Without articles the model is that of
+    one empty document, which has nothing to be applied to."""
+    texts = _text(news)
+    if texts.isEmpty():
+        texts = news.sparkSession.createDataFrame([(0, "")], texts.schema)
+    return Pipeline(stages=_stages(num_features)).fit(texts)
 
 
 def _sparse_arrays(vector_col: str, values_name: str) -> list:
@@ -144,29 +148,27 @@ def normalized(features: DataFrame) -> DataFrame:
 def token_document_frequency(news: DataFrame) -> DataFrame:
     """``(token, docs, occurrences)`` over all articles, empty token left out.
 
-    Counting first per (article, token) and then per token keeps the shuffle
-    at one row per distinct token per article, and both aggregates combine on
-    the map side, so a token found everywhere is no hot spot."""
-    per_doc = (
-        tokenize(news)
-        .select("news_id", F.explode("words").alias("token"))
-        .filter(F.col("token") != "")
-        .groupBy("news_id", "token")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_doc.groupBy("token").agg(
-        F.count(F.lit(1)).alias("docs"), F.sum("n").cast("bigint").alias("occurrences")
+    Each article lists its tokens and, apart from them, its distinct tokens, so
+    one aggregate by token gives both counts.  It sums on the map side: a task
+    sends one row for each token it has seen."""
+    def listed(words, first):
+        return F.transform(words, lambda w: F.struct(w.alias("token"), F.lit(first).alias("first")))
+
+    tokens = tokenize(news).select(F.explode(F.concat(
+        listed(F.col("words"), 0), listed(F.array_distinct("words"), 1))).alias("found")).select("found.*")
+    return tokens.filter(F.col("token") != "").groupBy("token").agg(
+        F.sum("first").cast("bigint").alias("docs"), F.count_if(F.col("first") == 0).alias("occurrences")
     )
 
 
 def category_top_terms(news: DataFrame, n: int = 20) -> DataFrame:
     """``(category, rank, token, docs)``: the ``n`` tokens in most articles of
     each category, ties by token; cut per category by a group-limited window."""
-    words = tokenize(news).join(
-        news.filter(F.col("category").isNotNull()).select("news_id", "category"), "news_id"
-    )
+    labelled = news.filter(F.col("category").isNotNull()).select(
+        "category", F.coalesce("content", F.lit("")).alias("text"))
     per_doc = (
-        words.select("news_id", "category", F.explode(F.array_distinct("words")).alias("token"))
+        Tokenizer(inputCol="text", outputCol="words").transform(labelled)
+        .select("category", F.explode(F.array_distinct("words")).alias("token"))
         .filter(F.col("token") != "")
     )
     docs = per_doc.groupBy("category", "token").agg(F.count(F.lit(1)).alias("docs"))

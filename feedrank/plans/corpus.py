@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.text import clean_category as _clean
 from feedrank.plans.common import Tables, write_table
-from feedrank.session import new_run_dir
+from feedrank.session import new_run_dir, output_folder
 from feedrank.sources import corpus
 
 # A narrower fallback list, under which undecodable files are quarantined.
@@ -54,13 +54,17 @@ def corpus_encoding_summary(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.encoding_summary(Tables(spark, folder).corpus_files)
 
 
-def ingest_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Listed corpus files loaded as new articles: quarantine written, new
-    articles appended to the run's news table, and returned."""
+def ingest_corpus(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Listed corpus files loaded as new articles.  Files are decoded once.
+    Below ``store``, a folder that must be new, ``quarantine`` gets the
+    undecodable files, ``ingested`` the new articles, which are returned, and
+    ``news`` all articles, stored and new."""
     t = Tables(spark, folder)
-    run = new_run_dir(spark, "ingest_corpus")
-    articles, rejected = corpus.ingest_corpus(t.corpus_files, t.corpus_folders, t.news)
+    run = output_folder(spark, "ingest_corpus", store)
+    decoded = write_table(corpus.decode_listed(t.corpus_files, t.corpus_folders), f"{run}/decoded")
+    articles, rejected = corpus.new_articles(decoded, t.news)
     write_table(rejected, f"{run}/quarantine")
     written = write_table(articles, f"{run}/ingested")
+    write_table(t.news.select("news_id", "category", "content", "click_count"), f"{run}/news")
     corpus.append_articles(written, f"{run}/news")
     return written

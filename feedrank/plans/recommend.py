@@ -106,18 +106,23 @@ def _ratings(t: Tables) -> DataFrame:
     return collaborative.weighted_ratings(t.interactions)
 
 
+_TOP = "user_id bigint, news_id bigint, score float, rank int"
+
+
 def als_fit(spark: SparkSession, folder: str) -> DataFrame:
     """ALS predictions for every stored reaction."""
     t = Tables(spark, folder)
     ratings = _ratings(t)
+    if ratings.isEmpty():
+        return spark.createDataFrame([], "user_id bigint, news_id bigint, rating float, prediction float")
     model = collaborative.als_fit(ratings)
     return collaborative.als_predictions(model, ratings)
 
 
 def als_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """Each rated user's ten best articles by ALS score."""
-    t = Tables(spark, folder)
-    return collaborative.als_top_k(collaborative.als_fit(_ratings(t)))
+    top = fit_als_top(Tables(spark, folder).interactions)
+    return spark.createDataFrame([], _TOP) if top is None else top
 
 
 def fit_als_top(interactions: DataFrame) -> DataFrame | None:
@@ -133,7 +138,7 @@ def recommend_als(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     top = fit_als_top(t.interactions)
     if top is None:
-        return spark.createDataFrame([], "user_id bigint, news_id bigint, score float, rank int")
+        return spark.createDataFrame([], _TOP)
     return collaborative.recommend_als(top, t.users, t.interactions)
 
 

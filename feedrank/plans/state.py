@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedrank.operators import cards, collaborative
 from feedrank.operators import feedback as fb
 from feedrank.plans.common import Tables, write_table
-from feedrank.session import new_run_dir
+from feedrank.session import new_run_dir, output_folder
 
 
 def write_verdicts(feedback: DataFrame, path: str) -> DataFrame:
@@ -19,7 +19,7 @@ def write_verdicts(feedback: DataFrame, path: str) -> DataFrame:
         "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     )
     checked.write.partitionBy("status").parquet(path)
-    return feedback.sparkSession.read.parquet(path)
+    return feedback.sparkSession.read.schema(checked.schema).parquet(path)
 
 
 def validate_feedback(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def reaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     return fb.reaction_counts(t.news, t.interactions)
 
 
-def apply_feedback_batch(spark: SparkSession, folder: str) -> DataFrame:
+def apply_feedback_batch(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Batch job: quarantine rejected events, write the new reaction state and
     the news table with new click totals, and report each article's counters.
 
@@ -74,9 +74,10 @@ def apply_feedback_batch(spark: SparkSession, folder: str) -> DataFrame:
     (valid events and the quarantine side by side), and the state and click
     totals are derived from the written valid events.  Every output is a full
     overwrite derived only from the input tables, so a rerun or a retried
-    task rewrites the same rows and counts nothing twice."""
+    task rewrites the same rows and counts nothing twice.  The tables are
+    written below ``store``, a folder that must be new."""
     t = Tables(spark, folder)
-    run = new_run_dir(spark, "apply_feedback_batch")
+    run = output_folder(spark, "apply_feedback_batch", store)
     verdicts = write_verdicts(t.feedback, f"{run}/checked")
     valid = verdicts.filter(F.col("status") == "valid").drop("status", "reason")
     state = write_table(fb.merge_state(t.interactions, valid).drop(fb.STATE_KEY), f"{run}/interactions")

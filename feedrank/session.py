@@ -35,6 +35,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/feedrank/{job}/{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, job: str, store: str | None) -> str:
+    """The folder that the caller names for a job's tables, which must not
+    exist yet, or else a new one below the shared folder."""
+    if store is None:
+        return new_run_dir(spark, job)
+    path = spark._jvm.org.apache.hadoop.fs.Path(store)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileExistsError(f"{store} already exists")
+    return store
+
+
 def local_session(cores: int = 8, app: str = "feedrank") -> SparkSession:
     """A local session tuned like the cluster jobs expect (UTC, AQE on, no UI)."""
     return (

@@ -174,8 +174,18 @@ def ingest_corpus(files: DataFrame, folders: DataFrame, news: DataFrame,
     """``(articles, rejected)``: listed files decoded into new articles
     ``(news_id, path, category, content, encoding)`` with ids after the
     largest existing one, and the undecodable files with their error."""
-    with_bytes = files.select("path", "length", "content").filter(in_listed_folder(folders))
-    decoded = decode_files(with_bytes, encodings)
+    return new_articles(decode_listed(files, folders, encodings), news)
+
+
+def decode_listed(files: DataFrame, folders: DataFrame,
+                  encodings: tuple[str, ...] = DEFAULT_ENCODINGS) -> DataFrame:
+    """The decoded files of all listed folders."""
+    return decode_files(files.select("path", "length", "content").filter(in_listed_folder(folders)), encodings)
+
+
+def new_articles(decoded: DataFrame, news: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New articles and rejects of decoded files.  Ids are dealt to the paths
+    alone; the texts are joined to them afterwards."""
     accepted, rejected = quarantine_split(decoded)
     articles = accepted.select(
         "path",
@@ -183,7 +193,7 @@ def ingest_corpus(files: DataFrame, folders: DataFrame, news: DataFrame,
         "content",
         "encoding",
     )
-    with_ids = assign_ids(articles, "path", start=max_news_id(news))
+    with_ids = assign_ids(accepted.select("path"), "path", start=max_news_id(news)).join(articles, "path")
     return with_ids.select("news_id", "path", "category", "content", "encoding"), rejected
 
 
