@@ -60,12 +60,12 @@ def _item_seeds(text: Column) -> Column:
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """One bit for each value that seeds take modulo the bitmap's size: 32 bits
-    a seed, from 128 KB up to 64 MB.  Spark sets the bits; what reaches the
+    """One bit for each value that seeds take modulo the bitmap's size: 256 bits
+    a seed, from 2 MB up to 64 MB.  Spark sets the bits; what reaches the
     driver has the size of the bitmap.  A fuller bitmap only marks more
     passages, which the join on the seeds sorts out."""
     count = seeds.count()
-    size = 1 << min(29, max(20, (32 * count).bit_length()))
+    size = 1 << min(29, max(24, (256 * count).bit_length()))
     place = F.pmod(F.col("seed"), F.lit(size)) + 1
     blocks = seeds.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
