@@ -25,7 +25,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 700_000
+SEEN_BITS = 23
 KEPT_LENGTH = 64
 GROUPED = 200
 _FENCE = "\x01"
@@ -71,10 +72,18 @@ def check_vocabulary(tokenizer) -> None:
 
 
 class _PieceTable:
-    """Results by piece; starts anew when full.  Very long pieces aren't kept."""
+    """Results by piece.  A piece is kept from its second appearance on, as
+    many never come again; very long ones aren't.  A full table starts anew."""
 
     def __init__(self, compute: Callable[[list[str]], list]):
-        self._compute, self._known = compute, {}
+        self._compute, self._known, self._seen = compute, {}, bytearray(1 << SEEN_BITS)
+
+    def _again(self, piece: str) -> bool:
+        """Whether a piece of this hash has come before; marks it as seen."""
+        place = hash(piece) & ((1 << SEEN_BITS) - 1)
+        before = self._seen[place]
+        self._seen[place] = 1
+        return before and len(piece) <= KEPT_LENGTH
 
     def results(self, texts: list[list[str]]) -> list[list]:
         """The result of every piece of every text; new ones are computed together."""
@@ -85,9 +94,9 @@ class _PieceTable:
             fresh = dict(zip(new, self._compute(new)))
             for row in holes:
                 found[row] = [fresh[p] if r is None else r for p, r in zip(texts[row], found[row])]
-            if len(self._known) + len(new) > KEPT_PIECES:
-                self._known = {}
-            self._known.update((p, r) for p, r in fresh.items() if len(p) <= KEPT_LENGTH)
+            if len(self._known) > KEPT_PIECES:
+                self._known, self._seen = {}, bytearray(1 << SEEN_BITS)
+            self._known.update((p, r) for p, r in fresh.items() if self._again(p))
         return found
 
 
