@@ -82,8 +82,12 @@ def train(texts: list[str], toxic: list[int], evenness: float = 1.0, features: i
     label, rng = np.array(toxic, np.float32), np.random.default_rng(seed)
     if not label.any():
         return ToxicityModel(np.zeros(1 << _SLOT_BITS, np.int16), np.zeros(1, np.float32), -np.inf)
-    slots, owner = _slots(pa.array(texts, pa.string()))
-    pairs = np.unique(slots * len(texts) + owner)
+    found, row = [], 0
+    for part in text_slices(pa.array(texts, pa.string())):
+        slots, owner = _slots(part)
+        found.append(np.unique(slots * len(texts) + owner + row))
+        row += len(part)
+    pairs = np.concatenate(found)
     slot, kind = pairs // len(texts), label[pairs % len(texts)]
     bad, all_ = np.bincount(slot, kind, 1 << _SLOT_BITS), np.bincount(slot, minlength=1 << _SLOT_BITS)
     contrast = np.abs(bad / label.sum() - (all_ - bad) / max(1, len(label) - label.sum())) * (all_ >= 2)
@@ -93,8 +97,11 @@ def train(texts: list[str], toxic: list[int], evenness: float = 1.0, features: i
     model = ToxicityModel(place, np.zeros(features + 1, np.float32), 0.0)
 
     def matrix(rows: list[str]) -> np.ndarray:
-        found = np.zeros((len(rows), features), np.float32)
-        found[model.presence(pa.array(rows, pa.string()))] = 1
+        found, row = np.zeros((len(rows), features), np.float32), 0
+        for part in text_slices(pa.array(rows, pa.string())):
+            text, place = model.presence(part)
+            found[text + row, place] = 1
+            row += len(part)
         return found
 
     given, named = matrix(texts), [k for k, t in enumerate(texts) if _IDENTITY.search(t)]
