@@ -130,7 +130,8 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int) ->
                 store.create_dir(path)
                 out = store.open_output_stream(f"{path}/{shard}.bin")
             without_id += batch.column(0).null_count
-            keys.append(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False))
+            # a copy, as a view would keep the whole batch with its texts in memory
+            keys.append(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).copy())
             for part in text_slices(batch.column(1)):
                 for ids in encoder.encode([t or "" for t in part.to_pylist()]):
                     out.write(ids + end)

@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 KEPT_LENGTH = 64
+IDLE_SECONDS = 5.0
 GROUPED = 200
 _FENCE = "\x01"
 _NO_RANK = np.int32(np.iinfo(np.int32).max)
@@ -71,13 +73,20 @@ def check_vocabulary(tokenizer) -> None:
 
 
 class _PieceTable:
-    """Results by piece; starts anew when full.  Very long pieces aren't kept."""
+    """Results by piece.  Common pieces come early, so a full table stays as it
+    is.  Very long pieces aren't kept.  An unused table is emptied, as Spark
+    keeps idle workers for later stages, which need the memory."""
 
     def __init__(self, compute: Callable[[list[str]], list]):
-        self._compute, self._known = compute, {}
+        self._compute, self._known, self._idle = compute, {}, None
+
+    def _empty(self) -> None:
+        self._known = {}
 
     def results(self, texts: list[list[str]]) -> list[list]:
         """The result of every piece of every text; new ones are computed together."""
+        if self._idle:
+            self._idle.cancel()
         found = [list(map(self._known.get, text)) for text in texts]
         holes = [row for row, results in enumerate(found) if None in results]
         new = list({piece for row in holes for piece, result in zip(texts[row], found[row]) if result is None})
@@ -85,9 +94,11 @@ class _PieceTable:
             fresh = dict(zip(new, self._compute(new)))
             for row in holes:
                 found[row] = [fresh[p] if r is None else r for p, r in zip(texts[row], found[row])]
-            if len(self._known) + len(new) > KEPT_PIECES:
-                self._known = {}
-            self._known.update((p, r) for p, r in fresh.items() if len(p) <= KEPT_LENGTH)
+            if len(self._known) < KEPT_PIECES:
+                self._known.update((p, r) for p, r in fresh.items() if len(p) <= KEPT_LENGTH)
+        self._idle = Timer(IDLE_SECONDS, self._empty)
+        self._idle.daemon = True
+        self._idle.start()
         return found
 
 
