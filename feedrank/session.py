@@ -63,16 +63,20 @@ def local_session(cores: int = 8, app: str = "feedrank") -> SparkSession:
     )
 
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Makes ``feedrank`` importable in the Python workers that run its
     Arrow UDFs, as ``--py-files`` would: the package is zipped once per
-    application on the driver and added with ``addPyFile``."""
+    application on the driver and added with ``addPyFile``.  Batches sent to
+    them hold at most 8 MB unless the session says otherwise: both sides keep
+    a batch in memory, and rows with whole texts are large."""
     import os
     import zipfile
 
+    spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, "8m"))
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
