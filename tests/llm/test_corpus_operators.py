@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -115,9 +116,8 @@ def test_mix_reaches_its_targets(spark, docs):
     assert len(rows) == docs.count() and (rows.taken <= 3 * rows["size"]).all()
     for _, own in rows.groupby(["target", "source_size"]):
         assert abs(own.taken.sum() - own.target.iloc[0]) <= 3
-    again = Mix(docs).report().toPandas()
-    order = ["doc_id", "size", "taken"]
-    assert rows[order].sort_values(order).values.tolist() == pytest.approx(again[order].sort_values(order).values.tolist(), nan_ok=True)
+    again, order = Mix(docs).report().toPandas(), ["doc_id", "size", "taken"]
+    pd.testing.assert_frame_equal(*(found[order].sort_values(order, ignore_index=True) for found in (rows, again)))
     mixed = mix.documents(docs)
     assert mixed.columns == docs.columns
     assert mixed.select(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).first()[0] == rows.taken.sum()
