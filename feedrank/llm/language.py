@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from feedrank.llm.buffers import flat_bytes, text_slices
+from feedrank.llm.sampling import even_sample
 
 UNKNOWN = "und"
 SEGMENT = 128
@@ -200,13 +200,11 @@ def _slopes(weights: list[np.ndarray], codes: np.ndarray, label: np.ndarray) ->
 
 
 def fit_language_model(docs: DataFrame, most_of_each: int = 400, most: int = 4000, most_chars: int = 4000) -> LanguageModel | None:
-    """Trains on labelled documents: at most ``most_of_each`` of a language and
-    ``most`` in all, chosen by a hash of the text, with at most ``most_chars``
+    """Trains on labelled documents: at most ``most_of_each`` texts of a language
+    and ``most`` in all, chosen by a hash of the text, with at most ``most_chars``
     characters each.  None if no document has both a text and a language."""
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     labelled = docs.where("text != '' and lang is not null").select(F.left("text", F.lit(most_chars)).alias("text"), "lang")
-    rows = (labelled.withColumn("turn", turn).where(F.col("turn") <= most_of_each)
-            .orderBy("turn", "lang").limit(most).collect())
+    rows = even_sample(labelled, "lang", "text", most_of_each).orderBy("turn", "lang").limit(most).collect()
     return train([row.text for row in rows], [row.lang for row in rows]) if rows else None
 
 

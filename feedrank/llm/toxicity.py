@@ -19,9 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from feedrank.llm.buffers import Words, flat_bytes, text_slices
+from feedrank.llm.sampling import even_sample
 
 #: Words for groups of people that can stand for each other in a sentence; the first is neutral.
 IDENTITIES = (
@@ -124,13 +124,11 @@ def train(texts: list[str], toxic: list[int], evenness: float = 1.0, features: i
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_of_each: int = 3000, most_chars: int = 20_000) -> ToxicityModel:
     """Trains on at most ``most_of_each`` documents of either label, chosen by
-    a hash of their id, with at most ``most_chars`` characters each.  Without
-    toxic examples every score is 0."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labels.where("toxic in (0, 1)").select("doc_id", "toxic").withColumn("turn", F.row_number().over(order))
-              .where(F.col("turn") <= most_of_each))
-    rows = docs.where("text is not null").join(sample, "doc_id").select(
-        "doc_id", F.left("text", F.lit(most_chars)).alias("text"), "toxic").collect()
+    a hash of their id, with at most ``most_chars`` characters each; of rows
+    that repeat an id, one counts.  Without toxic examples every score is 0."""
+    sample = even_sample(labels.where("toxic in (0, 1)"), "toxic", "doc_id", most_of_each)
+    rows = (docs.where("text is not null").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
+            .agg(F.min(F.left("text", F.lit(most_chars))).alias("text")).collect())
     rows.sort(key=lambda row: (row.doc_id, row.toxic, row.text))
     return train([row.text for row in rows], [row.toxic for row in rows])
 
