@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.operators.features import NUM_FEATURES
-from feedrank.session import ship_package
+from feedrank.session import new_run_dir, ship_package
 
 BLOCK_ROWS = 2048
+#: Clusters of the approximate search, and articles for each from which they are found.
+MOST_CLUSTERS = 512
+SAMPLE_ROWS = 16
 _SCORED = "qid long, iid long, score double"
 
 
@@ -197,61 +200,101 @@ def near_duplicate_pairs(unit_vectors: DataFrame, min_score: float = 0.9,
     return pairs.select(F.col("qid").alias("news_id"), F.col("iid").alias("other_id"), "score")
 
 
-def _within_block_scorer(k: int, dim: int):
-    def score(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        for _, grp in part.groupby("table"):
-            grp = grp.reset_index(drop=True)
-            items = grp.rename(columns={"qid": "iid", "indices": "item_indices", "weights": "item_weights"})
-            top = _top_k_scorer(k, dim, exclude_self=True)(grp.assign(extra=0), items)
-            if len(top):
-                yield top
-    return score
+def _centres(sample: np.ndarray, count: int, steps: int = 5) -> np.ndarray:
+    """``count`` unit vectors around which the sample's vectors gather (spherical k-means)."""
+    centres = sample[:count]
+    for _ in range(steps):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.where(length > 0, length, 1), centres)
+    return centres
+
+
+def _kept(table: DataFrame) -> DataFrame:
+    path = new_run_dir(table.sparkSession, "similar_articles")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _in_blocks(items: DataFrame, sample: np.ndarray, clusters: int, blocks: int, dim: int) -> DataFrame:
+    """``items`` with the ``block`` of each: its cluster, cut where it is large
+    into articles that resemble the average article more or less."""
+    centres, average = _centres(sample, clusters), sample.mean(axis=0)
+
+    @F.pandas_udf("double")
+    def place(indices: pd.Series, weights: pd.Series) -> pd.Series:
+        rows = _densify(indices, weights, dim)
+        return pd.Series((rows @ centres.T).argmax(axis=1) + 1 - np.clip(rows @ average, 1e-6, 1))
 
+    placed = _kept(items.withColumn("place", place("indices", "weights")))
+    bounds = np.arange(clusters, dtype=float)
+    if blocks > 1:
+        shares = F.array(*(F.lit(b / blocks) for b in range(1, blocks)))
+        bounds = np.union1d(bounds, placed.agg(F.percentile_approx("place", shares, max(10_000, 10 * blocks))).first()[0])
 
-def _projector(directions: np.ndarray, dim: int):
-    def project(batches):
-        for pdf in batches:
-            keys = _densify(pdf["indices"], pdf["weights"], dim) @ directions.T
-            for t in range(directions.shape[0]):
-                yield pd.DataFrame({
-                    "table": np.full(len(pdf), t, dtype=np.int32), "key": keys[:, t],
-                    "qid": pdf["qid"], "indices": pdf["indices"], "weights": pdf["weights"],
-                })
-    return project
+    @F.pandas_udf("int")
+    def block(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, places, "right") - 1)
 
+    return placed.withColumn("block", block("place")).drop("place")
 
-def approx_top_k(unit_vectors: DataFrame, k: int = 10, tables: int = 8, block_rows: int = 1024,
-                 seed: int = 42, dim: int = NUM_FEATURES) -> DataFrame:
+
+def _block_means(items: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all blocks and the mean vector of each."""
+    sizes = items.groupBy("block").agg(F.count(F.lit(1)).alias("rows")).toPandas().sort_values("block")
+    sums = (items.select("block", F.explode(F.arrays_zip("indices", "weights")).alias("w"))
+            .groupBy("block", "w.indices").agg(F.sum("w.weights").alias("weight")).toPandas())
+    numbers = sizes["block"].to_numpy()
+    means = np.zeros((len(numbers), dim))
+    means[np.searchsorted(numbers, sums["block"]), sums["indices"]] = sums["weight"]
+    return numbers, means / sizes["rows"].to_numpy()[:, None]
+
+
+def approx_top_k(unit_vectors: DataFrame, k: int = 10, near: int = 24, block_rows: int = 1024,
+                 dim: int = NUM_FEATURES) -> DataFrame:
     """``(news_id, other_id, score, rank)``: each article's ``k`` best others
-    among articles that fall near it along random projections.
-
-    For each of ``tables`` random directions the articles are range-
-    partitioned on (projection, id) into blocks of about ``block_rows``, so
-    similar vectors, whose projections are correlated, tend to share a block;
-    each block is scored exactly with NumPy and only its top ``k`` per article
-    leaves the task.  Work grows with ``tables x articles x block_rows``
-    instead of the square of the articles, and the id in the sort key keeps
-    even a huge group of identical texts spread over bounded blocks.  Every
-    returned score is the exact rounded cosine; only recall is approximate."""
+    in the ``near`` blocks whose articles resemble it most on average.
+
+    Blocks are clusters of at most about ``block_rows`` articles.  Long texts
+    resemble nearly every article, so large clusters are cut by likeness to the
+    average article: that gathers these common neighbours in few blocks, which
+    most articles search.  The queries of such a block are spread over several
+    tasks.  Of articles with equal vectors only the first ``k + 1`` can be among
+    anyone's best, so the others are searched for but not searched.
+
+    Work grows with ``near x articles x block_rows`` instead of the square of
+    the articles.  Every returned score is the exact rounded cosine; only recall
+    is approximate."""
     ship_package(unit_vectors.sparkSession)
-    n = unit_vectors.count()
-    blocks = _blocks(n, block_rows)
-    directions = np.random.default_rng(seed).standard_normal((tables, dim))
     base = unit_vectors.select(F.col("news_id").alias("qid"), "indices", "weights")
-    copies = base.mapInPandas(
-        _projector(directions, dim),
-        schema="table int, key double, qid long, indices array<int>, weights array<double>",
-    )
-    ranged = copies.repartitionByRange(blocks * tables, "table", "key", "qid")
-    scored = ranged.select("table", "qid", "indices", "weights").mapInPandas(
-        _within_block_scorer(k, dim), schema=_SCORED
+    blocks = _blocks(base.count(), block_rows)
+    clusters = min(MOST_CLUSTERS, math.ceil(blocks / 4))
+    sample = base.orderBy(F.xxhash64("qid"), "qid").limit(SAMPLE_ROWS * clusters).toPandas()
+    if sample.empty:
+        return base.sparkSession.createDataFrame([], "news_id long, other_id long, score double, rank int")
+    equal = Window.partitionBy("indices", "weights").orderBy("qid")
+    items = base.withColumn("copy", F.row_number().over(equal)).filter(F.col("copy") <= k + 1).drop("copy")
+    items = _in_blocks(items, _densify(sample["indices"], sample["weights"], dim), clusters, blocks, dim)
+    numbers, means = _block_means(items, dim)
+
+    @F.pandas_udf("array<int>")
+    def nearest(indices: pd.Series, weights: pd.Series) -> pd.Series:
+        likeness = _densify(indices, weights, dim) @ means.T
+        return pd.Series(list(numbers[np.argsort(-likeness, axis=1, kind="stable")[:, :near]]))
+
+    queries = _kept(base.withColumn("blocks", nearest("indices", "weights")))
+    queries = queries.select("qid", "indices", "weights", F.explode("blocks").alias("block"))
+    parts = F.broadcast(queries.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts")))
+    queries = queries.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("qid"), "parts").cast("int"))
+    items = items.join(parts, "block").select(
+        "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("qid").alias("iid"),
+        F.col("indices").alias("item_indices"), F.col("weights").alias("item_weights"))
+    scored = (
+        queries.drop("parts").groupBy("block", "part").cogroup(items.groupBy("block", "part"))
+        .applyInPandas(_top_k_scorer(k, dim, exclude_self=True), schema=_SCORED)
     )
-    best = scored.groupBy("qid", "iid").agg(F.max("score").alias("score"))
     w = Window.partitionBy("qid").orderBy(F.desc("score"), "iid")
-    return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         F.col("qid").alias("news_id"), F.col("iid").alias("other_id"), "score", F.col("rank").cast("int")
     )

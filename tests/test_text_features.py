@@ -225,6 +225,15 @@ def test_approx_similar_recall_and_exact_scores(spark):
         assert s == pytest.approx(round(dot, 6), abs=1e-6)
 
 
+def test_approx_similar_recall_with_many_blocks(spark):
+    unit = features.normalized(features.tfidf_features(Tables(spark, data_dir("sf0.1")).news)).cache()
+    exact = {(r.news_id, r.other_id) for r in similarity.content_similarity(unit).collect()}
+    for block_rows in (60, 25):
+        found = {(r.news_id, r.other_id) for r in similarity.approx_top_k(unit, block_rows=block_rows).collect()}
+        assert len(exact & found) >= 0.9 * len(exact), block_rows
+    assert similarity.approx_top_k(unit.limit(0)).isEmpty()
+
+
 def test_token_outputs_match_brute_force(spark):
     path = data_dir("odd")
     news = Tables(spark, path).news.collect()
