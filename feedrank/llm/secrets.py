@@ -2,16 +2,19 @@
 
 Three patterns find the usual forms (an assignment to a credential name, a
 cloud access key, a long hexadecimal string).  Beyond them, every long token
-that follows a sensitive word is weighed by how little it compresses: with a
-dictionary of common identifiers and the surrounding text at hand, Zstandard
-needs few extra bytes for ordinary names and words, but nearly as many as the
-token has characters for random key material.
+near a sensitive word is weighed by how little it compresses: with a dictionary
+of common identifiers and the surrounding text at hand, Zstandard needs few
+extra bytes for ordinary names and words, but for random key material about as
+many as for any random text of the same length and kinds of characters.  Keys
+that are wrapped over several lines are followed from line to line.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections.abc import Iterator
+import string
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 import zstandard
@@ -36,6 +39,11 @@ SENSITIVE = ("auth", "bearer", "credential", "key", "passphrase", "passwd", "pas
              "signature", "token")
 _CONTEXT = re.compile("|".join(map(_either_case, SENSITIVE)))
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_WORDLESS = re.compile(r"[^A-Za-z0-9]*")
+
+#: Kinds of characters that tokens are made of.  A token of hexadecimal digits in one case uses no others.
+_HEXADECIMAL = ("0123456789abcdef", "0123456789ABCDEF")
+_LETTERS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_=-")
 
 #: Identifiers that code and configuration files are full of.
 IDENTIFIERS = ("access_token", "account", "application", "authorization", "background", "certificate", "client_id",
@@ -49,7 +57,8 @@ IDENTIFIERS = ("access_token", "account", "application", "authorization", "backg
 
 class SecretScanner:
     """``reach``: characters of context on either side; ``novelty``: compressed
-    bytes per character from which a token counts as key material."""
+    bytes from which a token counts as key material, for each character or for
+    each byte that random text in its place would add."""
 
     def __init__(self, reach: int = 64, novelty: float = 0.85):
         self.reach, self.novelty = reach, novelty
@@ -62,15 +71,43 @@ class SecretScanner:
         around = (text[max(0, start - self.reach):start] + text[end:end + self.reach]).encode()
         return (len(self._squeeze(around + text[start:end].encode())) - len(self._squeeze(around))) / (end - start)
 
-    def _announced(self, text: str) -> Iterator[tuple[int, int]]:
-        """Long tokens that begin within reach after a sensitive word."""
-        words = _CONTEXT.finditer(text)
-        word, last = next(words, None), None
-        for token in _TOKEN.finditer(text):
-            while word and word.end() <= token.start():
-                word, last = next(words, None), word.end()
-            if last is not None and token.start() - last <= self.reach:
-                yield token.span()
+    def _random_bytes(self, text: str, start: int, end: int) -> float:
+        """Bytes per character that random text of the token's kinds of
+        characters would add in its place, on average.  For long tokens this
+        no longer depends on the length."""
+        kinds, size = set(text[start:end]), min(end - start, 1000)
+        letters = next((h for h in _HEXADECIMAL if kinds <= set(h) and not kinds <= set(string.digits)), None)
+        letters = letters or "".join(kind for kind in _LETTERS[:3] if kinds & set(kind)) or _LETTERS[3]
+        dice, around = random.Random(size), (text[max(0, start - self.reach):start], text[end:end + self.reach])
+        tries = ["".join(dice.choices(letters, k=size)).join(around) for _ in range(4)]
+        return sum(self.added_bytes(t, len(around[0]), len(around[0]) + size) for t in tries) / len(tries)
+
+    def _is_key(self, text: str, start: int, end: int) -> bool:
+        added = self.added_bytes(text, start, end)
+        return added >= self.novelty or added >= self.novelty * self._random_bytes(text, start, end)
+
+    def _keys(self, text: str) -> list[tuple[int, int]]:
+        """Long random tokens within reach of a sensitive word, and those next
+        to another one of them with no word between."""
+        tokens = [m.span() for m in _TOKEN.finditer(text)]
+        words = [m.span() for m in _CONTEXT.finditer(text)]
+        starts, ends = [w[0] for w in words], [w[1] for w in words]
+        found: dict[int, bool] = {}
+        for k, (start, end) in enumerate(tokens):
+            before, after = bisect_right(ends, start), bisect_left(starts, end)
+            if (before and start - ends[before - 1] <= self.reach) or (after < len(words) and starts[after] - end <= self.reach):
+                found[k] = self._is_key(text, start, end)
+        for step in (1, -1):
+            for k in sorted((k for k in found if found[k]), reverse=step < 0):
+                while 0 <= k + step < len(tokens) and k + step not in found:
+                    left, right = sorted((tokens[k], tokens[k + step]))
+                    if right[0] - left[1] > self.reach or not _WORDLESS.fullmatch(text, left[1], right[0]):
+                        break
+                    k += step
+                    found[k] = self._is_key(text, *tokens[k])
+                    if not found[k]:
+                        break
+        return [tokens[k] for k in sorted(found) if found[k]]
 
     def scan(self, text: str) -> list[dict]:
         """All spans by start, then kind.  Spans of one kind never overlap."""
@@ -82,12 +119,10 @@ class SecretScanner:
         measured = {(start, kind): self.added_bytes(text, start, end) for start, kind, end in spans}
         if any(word in lower for word in SENSITIVE):
             taken = [(start, end) for start, _, end in spans]
-            for start, end in self._announced(text):
+            for start, end in self._keys(text):
                 if not any(a < end and start < b for a, b in taken):
-                    worth = self.added_bytes(text, start, end)
-                    if worth >= self.novelty:
-                        spans.append((start, 3, end))
-                        measured[start, 3] = worth
+                    spans.append((start, 3, end))
+                    measured[start, 3] = self.added_bytes(text, start, end)
         return [{"kind": KINDS[kind], "start": start, "stop": end, "novelty": measured[start, kind]}
                 for start, kind, end in sorted(spans)]
 
