@@ -1,6 +1,6 @@
 """Benchmark decontamination: training documents that quote test items.
 
-Every run of five words of an item is a seed, unless many items have it.  The
+Every run of five words of an item is a seed, however many items have it.  The
 seeds go into a bitmap of bounded size, which marks the passages of documents
 that may hold one; a join on the seeds then pairs passages with items.  Each
 pair is aligned word by word (Smith-Waterman), so copies with words changed,
@@ -21,8 +21,6 @@ from feedrank.llm.components import stored
 from feedrank.session import ship_package
 
 SEED_WORDS = 5
-#: Items that may share a seed; an item without rarer ones keeps all of its seeds.
-RARE_ITEMS = 10
 #: Share of the best possible alignment score from which a passage is a copy.
 LEAST_SCORE = 0.6
 
@@ -153,11 +151,7 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, least_score: float = LEA
     texts = stored(items.where("text is not null").select(
         F.xxhash64("text").alias("item"), F.col("text").alias("item_text")).distinct(), "benchmark-items")
     reach = texts.agg(F.max(F.regexp_count("item_text", F.lit(r"\s+")) + 1)).first()[0] or 0
-    seeds = texts.select("item", F.explode(_item_seeds(F.col("item_text"))).alias("seed")).distinct()
-    seeds = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("holders")), "seed")
-    rarest = seeds.groupBy("item").agg(F.min("holders").alias("rarest"))
-    seeds = stored(seeds.join(rarest, "item").where(
-        (F.col("holders") <= RARE_ITEMS) | (F.col("rarest") > RARE_ITEMS)).select("seed", "item"), "benchmark-seeds")
+    seeds = stored(texts.select(F.explode(_item_seeds(F.col("item_text"))).alias("seed"), "item").distinct(), "benchmark-seeds")
     bits = spark.sparkContext.broadcast(_bitmap(seeds.select("seed").distinct()))
 
     @F.arrow_udf(_PASSAGES)

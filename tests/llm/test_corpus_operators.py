@@ -102,6 +102,16 @@ def test_benchmark_copies(spark, docs):
     assert benchmark_copies(both, bench.limit(0)).count() == benchmark_copies(both.limit(0), bench).count() == 0
 
 
+def test_copies_of_items_from_one_template(spark):
+    """Of a made-up template with a number in it, a copy with yet another number is found, too."""
+    words = _texts(1, 40, seed=12)[0].split()
+    items = [" ".join([*words[:20], str(k), *words[20:]]) for k in range(15)]
+    bench = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, " ".join(["so", *words[:20], "99", *words[20:]])), (2, " ".join(words[:8]))],
+                                 "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_copies(docs, bench).collect()} == {(1, k) for k in range(15)}
+
+
 def test_targets_are_capped_and_reshared():
     found = targets([10, 1000, 990, 0], [5, 2, 1, 5])
     assert found[0] == 30 and found[3] == 0 and sum(found) == pytest.approx(2000)
