@@ -1,6 +1,6 @@
 """From raw documents to a tokenised training set, stage by stage.
 
-Documents in no known language go, then near duplicates and copies of benchmark
+Documents without any letters go, then near duplicates and copies of benchmark
 items; what is left is mixed to the sources' weights and written as token ids.
 Each stage reads what the one before it has written.
 """
@@ -21,10 +21,13 @@ from feedrank.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents whose language can't be told, for want of any letters."""
+    """Rejects documents whose language can't be told, for want of any letters.
+    Without labelled documents to learn languages from, those with letters stay as well."""
     ship_package(spark)
-    found = language(F.col("text"), fit_language_model(docs))
-    return docs.where(found["lang"] != UNKNOWN)
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language(F.col("text"), model)["lang"] != UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

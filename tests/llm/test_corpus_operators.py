@@ -153,6 +153,12 @@ def test_token_files_hold_every_document(spark, docs, tmp_path):
     assert sum(len(s.document(3)) for s in stores) == 3 and not any(s.document(77_777) for s in stores)
 
 
+def test_unlabelled_documents_stay(spark, docs):
+    for labelled in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.keep_known_languages(spark, labelled, "")
+        assert kept.count() == docs.where("text is not null and trim(text) not in ('', '\t')").count()
+
+
 def test_pipeline_on_small_tables(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, _texts(1, 40, seed=9)[0])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
