@@ -13,10 +13,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank.llm.alignment import aligned, score_links
 from feedrank.llm.decontaminate import benchmark_copies
 from feedrank.llm.language import fit_language_model, language
 from feedrank.llm.mixing import Mix
 from feedrank.llm.near_duplicates import near_duplicate_groups
+from feedrank.llm.piece_encoding import piece_ids, piece_texts
 from feedrank.llm.secrets import find_secrets
 from feedrank.llm.token_store import read_documents, write_tokens
 from feedrank.llm.tokenizers import share_vocabulary, token_counts
@@ -33,6 +35,10 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def vocabulary_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
@@ -108,3 +114,26 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     found = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, most_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document with a SentencePiece vocabulary and decodes it
+    again: number of tokens, and digests of the ids and of the decoded text."""
+    ship_package(spark)
+    vocabulary = share_vocabulary(spark, vocabulary_path("piece_bpe_32k.model"))
+    ids = read_table(spark, folder, "documents").select("doc_id", piece_ids(vocabulary)(F.col("text")).alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                      F.sha2(piece_texts(vocabulary)(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vocabulary_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligns the tokens of a byte-level vocabulary with those of a
+    SentencePiece vocabulary in every document: groups that both cut alike, and
+    how usual the links between tokens are in the whole corpus."""
+    ship_package(spark)
+    names = [share_vocabulary(spark, vocabulary_path(n)) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    texts = read_table(spark, folder, "documents").select("doc_id", aligned(*names)(F.col("text")).alias("found"))
+    numbers = [F.coalesce(f"found.{n}", F.lit(0).cast("bigint")).alias(n) for n in ("n_a", "n_b", "n_groups")]
+    digest = F.coalesce(F.sha2(F.col("found.groups").cast("binary"), 256), F.lit("")).alias("groups_sha256")
+    return score_links(texts.select("doc_id", *numbers, digest, "found.links", "found.link_counts")).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -72,7 +72,7 @@ def check_vocabulary(tokenizer) -> None:
         raise ValueError("the vocabulary keeps white space, so texts can't be encoded piece by piece")
 
 
-class _PieceTable:
+class PieceTable:
     """Results by piece.  Common pieces come early, so a full table stays as it
     is.  Very long pieces aren't kept.  An unused table is emptied, as Spark
     keeps idle workers for later stages, which need the memory."""
@@ -121,7 +121,7 @@ class TokenEncoder:
         self._tokenizer = _plain(vocabulary)
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         [self._fence_id] = self._tokenizer.encode(_FENCE, add_special_tokens=False).ids
-        self._table = _PieceTable(self._encode)
+        self._table = PieceTable(self._encode)
 
     def _encode(self, new: list[str]) -> list[bytes]:
         """Encodes many pieces as one text, with a control character between
@@ -227,7 +227,7 @@ class TokenCounter:
         for letter in letters:
             self._inner[ord(letter)] = letters[letter]
             self._last[ord(letter)] = model["vocab"][letter + model["end_of_word_suffix"]]
-        self._table = _PieceTable(self._count)
+        self._table = PieceTable(self._count)
 
     def _count(self, new: list[str]) -> list[int]:
         """Merges the words of all new pieces side by side."""
