@@ -32,6 +32,8 @@ from feedrank.llm.tokenizers import PieceTable, local_vocabulary
 
 KEPT_GROUPS = 100_000
 JOINED = 200
+#: So many linked pairs of tokens are sent to all tasks (some 30 MB); more are joined by a shuffle.
+SENT_PAIRS = 1_000_000
 #: Begins with a blank and ends before the next one that follows a visible character.
 _PARTS = re.compile(r" +[^ ]+(?:(?<=\s) +[^ ]*)*(?: +\Z)?| +\Z")
 ALIGNED = pa.struct({"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.string(),
@@ -184,7 +186,10 @@ def score_links(texts: DataFrame) -> DataFrame:
     totals = stored(totals, "alignment")
     highest = totals.groupBy("token").agg(F.max("total").alias("highest"))
     totals = totals.join(highest, "token").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
-    scores = links.join(stored(totals, "alignment"), "pair").groupBy("text_row").agg(
+    totals = stored(totals, "alignment")
+    if totals.count() <= SENT_PAIRS:
+        totals = F.broadcast(totals)
+    scores = links.join(totals, "pair").groupBy("text_row").agg(
         F.sum("n").alias("n_links"), F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
         F.sum(F.col("n") * F.col("total")).alias("count_sum"))
     found = texts.drop("links", "link_counts").join(scores, "text_row", "left").drop("text_row")

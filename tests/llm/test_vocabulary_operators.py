@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from feedrank.llm import jobs, spelling
+from feedrank.llm import alignment, jobs, spelling
 from feedrank.llm.alignment import VocabularyPair, byte_alphabet
 from feedrank.llm.piece_encoding import PieceVocabulary
 from feedrank.llm.spelling import spelling_variants
@@ -96,7 +96,9 @@ def _plain_alignment(text: str) -> tuple[list[int], list[int], str, list[tuple[i
     return a, b, ";".join("|".join(g) for g in groups), links
 
 
-def test_alignment_equals_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("sent_pairs", [1_000_000, 0])
+def test_alignment_equals_brute_force(spark, monkeypatch, tmp_path, sent_pairs):
+    monkeypatch.setattr(alignment, "SENT_PAIRS", sent_pairs)
     texts = [t for t in ODD_TEXTS if t is None or len(t) < 1000]
     plain = [_plain_alignment(t or "") for t in texts]
     counts = Counter(link for *_, links in plain for link in links)
