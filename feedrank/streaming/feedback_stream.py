@@ -108,13 +108,6 @@ def read_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reaction state and counters ----------------------------------------------
 
-def initial_counters(news: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Counters before any event: stored clicks and current reactions."""
-    return news.select(
-        "news_id", F.coalesce("click_count", F.lit(0)).cast("bigint").alias("click_count")
-    ).join(fb.reaction_counts(news, interactions), "news_id", "left")
-
-
 def batch_deltas(before: DataFrame, after: DataFrame, valid: DataFrame) -> DataFrame:
     """Per-article counter changes of one batch: its click events, and like
     and hate counts of the pairs whose reaction changed (a like turned into a
@@ -137,7 +130,6 @@ def batch_deltas(before: DataFrame, after: DataFrame, valid: DataFrame) -> DataF
 
 
 _STATE = f"user_id bigint, news_id bigint, react string, {fb.STATE_KEY} decimal(38,0)"
-_COUNTERS = "news_id bigint, click_count bigint, like_count bigint, hate_count bigint"
 _DELTAS = "news_id bigint, clicks bigint, likes bigint, hates bigint"
 
 
@@ -150,7 +142,11 @@ class FeedbackStateJob:
     changes of later batches; every ``compact_every`` batches it becomes a new
     base.  A batch counts once both of its tables are complete, and a replayed
     batch finds them there, so nothing is added twice and nothing is lost,
-    wherever the job is stopped."""
+    wherever the job is stopped.
+
+    Counts are kept for every article id that feedback names.  The stored
+    clicks of ``news`` are added when counters are read, so articles that are
+    ingested later have all their clicks from the first one on."""
 
     def __init__(self, spark: SparkSession, root: str, news: DataFrame, interactions: DataFrame,
                  users: DataFrame | None = None, feed_builder=None, refit_every: int = 1,
@@ -163,13 +159,13 @@ class FeedbackStateJob:
         self.feed_builder = feed_builder
         self.refit_every = max(1, refit_every)
         self.compact_every = max(1, compact_every)
-        self.base_state, self.base_counters, self.changes, self.deltas, self.top, self.quarantine, self.feeds = (
+        self.base_state, self.base_totals, self.changes, self.deltas, self.top, self.quarantine, self.feeds = (
             BatchStore(spark, root, name) for name in (
-                "base_state", "base_counters", "changes", "deltas", "top_popular", "quarantine", "feed"))
+                "base_state", "base_totals", "changes", "deltas", "top_popular", "quarantine", "feed"))
 
     def _base(self, before: int | None = None) -> int:
         """The batch up to which the latest complete base goes; -1 is the stored state."""
-        both = self.base_state.batches().keys() & self.base_counters.batches().keys()
+        both = self.base_state.batches().keys() & self.base_totals.batches().keys()
         return max(k for k in both if before is None or k < before)
 
     def _state(self, before: int | None = None) -> DataFrame:
@@ -179,13 +175,18 @@ class FeedbackStateJob:
         return rows.groupBy(*fb.PAIR).agg(
             F.max_by("react", fb.STATE_KEY).alias("react"), F.max(fb.STATE_KEY).alias(fb.STATE_KEY))
 
-    def _counters(self) -> DataFrame:
+    def _totals(self) -> DataFrame:
+        """Clicks, likes and hates of every article id that feedback or the stored state names."""
         base = self._base()
-        added = self.deltas.read(_DELTAS, base).groupBy("news_id").agg(
-            *[F.sum(c).alias(c) for c in ("clicks", "likes", "hates")])
-        return self.base_counters.read(_COUNTERS, base - 1, base + 1).join(added, "news_id", "left").select(
-            "news_id", *[(F.col(total) + F.coalesce(change, F.lit(0))).cast("bigint").alias(total)
-                         for total, change in (("click_count", "clicks"), ("like_count", "likes"), ("hate_count", "hates"))])
+        rows = self.base_totals.read(_DELTAS, base - 1, base + 1).union(self.deltas.read(_DELTAS, base))
+        return rows.groupBy("news_id").agg(*[F.sum(c).alias(c) for c in ("clicks", "likes", "hates")])
+
+    def _counters(self) -> DataFrame:
+        stored = self.news.select("news_id", F.col("click_count").alias("stored"))
+        clicks, likes, hates = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("clicks", "likes", "hates"))
+        return stored.join(self._totals(), "news_id", "left").select(
+            "news_id", (F.coalesce("stored", F.lit(0)) + clicks).cast("bigint").alias("click_count"),
+            likes.alias("like_count"), hates.alias("hate_count"))
 
     # -- one micro-batch -----------------------------------------------------------
     def per_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -198,7 +199,7 @@ class FeedbackStateJob:
             self.deltas.write(batch_deltas(before, merged, valid), batch_id)
         if batch_id - self._base() >= self.compact_every:
             self.base_state.write(self._state(), batch_id)
-            self.base_counters.write(self._counters(), batch_id)
+            self.base_totals.write(self._totals(), batch_id)
         self.top.write(self.final_top(), batch_id)
         if self.feed_builder is not None:
             self._refresh_feed(batch_id)
@@ -217,7 +218,9 @@ class FeedbackStateJob:
 
     def run(self, events: DataFrame) -> None:
         self.base_state.write(fb.state_table(self.interactions), -1)
-        self.base_counters.write(initial_counters(self.news, self.interactions), -1)
+        self.base_totals.write(fb.reaction_tallies(self.interactions).select(
+            "news_id", F.lit(0).cast("bigint").alias("clicks"), F.col("like_count").alias("likes"),
+            F.col("hate_count").alias("hates")), -1)
         run_available(deduplicated(events).writeStream.foreachBatch(self.per_batch), f"{self.root}/_checkpoint")
 
     # -- results -------------------------------------------------------------------

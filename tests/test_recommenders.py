@@ -45,9 +45,14 @@ def test_feed_laws(spark):
     seen = {(r.user_id, r.news_id) for r in t.interactions.collect()}
     assert not any((u, n) in seen for u, n in zip(feed_rows.user_id, feed_rows.news_id))
     assert not feed_rows.duplicated(["user_id", "news_id"]).any()
-    for _, grp in feed_rows.groupby("user_id"):
-        pos = sorted(grp.position)
-        assert pos == list(range(1, len(pos) + 1))
+    stored = {r.news_id for r in t.news.collect()}
+    named = recommend.recommend_als(spark, path).toPandas()
+    absent = named[~named.news_id.isin(stored)].groupby("user_id").size()
+    assert set(feed_rows.news_id) <= stored
+    for user, grp in feed_rows.groupby("user_id"):
+        # only articles that aren't stored leave a gap in the positions
+        assert grp.position.is_unique and grp.position.min() >= 1
+        assert grp.position.max() - len(grp) <= absent.get(user, 0)
         assert (grp.page == (grp.position - 1) // 6 + 1).all()
     assert not feed_rows.liked.any() and not feed_rows.hated.any()
     popular = recommend.recommend_popular(spark, path).toPandas()
@@ -68,7 +73,7 @@ def test_serve_pages_answers_requests_from_one_feed(spark):
     path = data_dir("odd")
     t = Tables(spark, path)
     served = recommend.serve_feed_pages(spark, path).toPandas()
-    assert not served.duplicated(["request_id", "news_id"]).any()
+    assert len(served) and not served.duplicated(["request_id", "news_id"]).any()
     assert (served.groupby("request_id").page.nunique() == 1).all()
     requests = t.feed_requests.toPandas().set_index("request_id")
     for rid, grp in served.groupby("request_id"):
@@ -163,10 +168,7 @@ def test_feed_card_fields_are_exact(spark):
         elif r.react == "hate":
             hates[r.news_id] = hates.get(r.news_id, 0) + 1
     for r in recommend.recommend_feed_all_users(spark, path).collect():
-        a = news.get(r.news_id)
-        if a is None:
-            assert r.category is None and r.click_count is None
-            continue
+        a = news[r.news_id]
         text = a.content or ""
         assert r.category == a.category
         assert r.preview == (text[:100] + "..." if len(text) > 100 else text)
