@@ -1,177 +1,193 @@
-"""Cosine similarity between sparse TF-IDF vectors, scored block by block.
-
-With 1,000 hashed buckets nearly every pair of articles shares a bucket, so
-an inverted index on buckets would emit almost all pairs.  Instead both
-sides are hashed into blocks of a bounded number of rows; each (query block,
-item block) pair meets in one task through a cogroup on the two block ids,
-where NumPy multiplies the two dense blocks and keeps only each query's best
-candidates (or, for duplicate search, the pairs above a threshold).  A query
-row is shipped once per item block and an item row once per query block, so
-the shuffle grows with ``rows x blocks``, never with the number of pairs, and
-no task holds more than two blocks.  The per-block winners are merged by a
-group-limited window.
+"""Cosine similarity between TF-IDF vectors, and other dot products, in tiles.
+
+With 1,000 hashed buckets nearly every pair of articles shares a bucket, and
+even an index on each article's rarest buckets alone leaves a third of all pairs
+of different articles to compare.  So all pairs are compared, as cheaply as
+possible: both sides are hashed into blocks of a bounded number of bytes, and
+each block is packed into one row.  Only packed rows are copied, once for every
+block of the other side, and each pair of blocks meets in one task.  There NumPy
+multiplies them tile by tile and keeps only each query's best items (or, for
+duplicate search, the pairs above a threshold).  Every vector is shuffled once,
+and no task holds more than two blocks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.operators.features import NUM_FEATURES
 from feedrank.session import new_run_dir, ship_package
 
+#: Size of a block when its vectors are written out in full.
+BLOCK_BYTES = 64 << 20
+TILE_QUERIES, TILE_ITEMS = 1024, 4096
+#: Queries of a task in the approximate search.
 BLOCK_ROWS = 2048
 #: Clusters of the approximate search, and articles for each from which they are found.
 MOST_CLUSTERS = 512
 SAMPLE_ROWS = 16
 _SCORED = "qid long, iid long, score double"
+_PACKED = "ids binary, lengths binary, indices binary, weights binary"
 
 
-def _blocks(n_rows: int, block_rows: int) -> int:
-    return max(1, math.ceil(n_rows / block_rows))
+def _dense(lengths: np.ndarray, indices: np.ndarray, weights: np.ndarray, dim: int) -> np.ndarray:
+    rows = np.zeros((len(lengths), dim))
+    np.add.at(rows, (np.repeat(np.arange(len(lengths)), lengths), indices), weights)
+    return rows
+
+
+def _densify(indices: pd.Series, weights: pd.Series, dim: int) -> np.ndarray:
+    lengths = np.fromiter(map(len, indices), np.int64, len(indices))
+    if not lengths.sum():
+        return np.zeros((len(lengths), dim))
+    return _dense(lengths, np.concatenate([*indices]).astype(np.int64), np.concatenate([*weights]).astype(float), dim)
+
+
+class Block:
+    """The vectors of one packed row, in order of their ids."""
+
+    def __init__(self, packed: dict, dim: int):
+        kinds = {"ids": np.int64, "lengths": np.int32, "indices": np.int32, "weights": np.float64}
+        self.ids, self._lengths, self._indices, self._weights = (np.frombuffer(packed[c], t) for c, t in kinds.items())
+        self._ends, self._dim = np.concatenate([[0], np.cumsum(self._lengths, dtype=np.int64)]), dim
+
+    def tiles(self, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Parts of the block: place of the first row, ids, and vectors written out in full."""
+        for first in range(0, len(self.ids), size):
+            lengths = self._lengths[first:first + size]
+            part = slice(self._ends[first], self._ends[first + len(lengths)])
+            yield first, self.ids[first:first + size], _dense(lengths, self._indices[part], self._weights[part], self._dim)
+
+
+def _pack(group: pa.Table) -> pa.Table:
+    group = group.sort_by("id")
+    data = {"ids": group["id"].to_numpy().astype(np.int64),
+            "lengths": pc.list_value_length(group["indices"]).to_numpy().astype(np.int32),
+            "indices": group["indices"].combine_chunks().flatten().to_numpy().astype(np.int32),
+            "weights": group["weights"].combine_chunks().flatten().to_numpy().astype(np.float64)}
+    return pa.table({"block": group["block"][:1].cast(pa.int32())} | {c: pa.array([v.tobytes()], pa.binary()) for c, v in data.items()})
 
 
 def _block_of(id_col: str, blocks: int):
     return F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
 
 
-def _densify(indices: pd.Series, weights: pd.Series, dim: int) -> np.ndarray:
-    n = len(indices)
-    mat = np.zeros((n, dim))
-    lens = np.fromiter((len(x) for x in indices), dtype=np.int64, count=n)
-    if lens.sum() == 0:
-        return mat
-    rows = np.repeat(np.arange(n), lens)
-    cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in indices])
-    vals = np.concatenate([np.asarray(x, dtype=np.float64) for x in weights])
-    np.add.at(mat, (rows, cols), vals)
-    return mat
-
-
-def _block_scores(q: pd.DataFrame, it: pd.DataFrame, dim: int, exclude_self: bool,
-                  decimals: int | None = 6) -> tuple:
-    q_ids = q["qid"].to_numpy(dtype=np.int64)
-    order = np.argsort(it["iid"].to_numpy(dtype=np.int64), kind="stable")
-    it = it.iloc[order]
-    i_ids = it["iid"].to_numpy(dtype=np.int64)
-    scores = _densify(q["indices"], q["weights"], dim) @ _densify(it["item_indices"], it["item_weights"], dim).T
-    if decimals is not None:
-        scores = np.round(scores, decimals)
-    if exclude_self:
-        scores[q_ids[:, None] == i_ids[None, :]] = -np.inf
-    return q_ids, i_ids, scores
-
-
-def _top_k_scorer(k: int, dim: int, exclude_self: bool, floor: float | None = 0.0,
-                  decimals: int | None = 6):
-    def score(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or it.empty:
-            return pd.DataFrame({"qid": [], "iid": [], "score": []})
-        q_ids, i_ids, scores = _block_scores(q, it, dim, exclude_self, decimals)
-        extra = q["extra"].fillna(0).to_numpy(dtype=np.int64) if "extra" in q else np.zeros(len(q_ids), np.int64)
-        out_q, out_i, out_s = [], [], []
-        for r in range(len(q_ids)):
-            row = scores[r]
-            cand = np.flatnonzero(row > floor) if floor is not None else np.flatnonzero(np.isfinite(row))
-            want = k + int(extra[r])
-            if cand.size > want:
-                cut = np.partition(row[cand], cand.size - want)[cand.size - want]
-                cand = cand[row[cand] >= cut]
-            # items are sorted by id, so a stable sort on -score breaks ties by id
-            best = cand[np.argsort(-row[cand], kind="stable")][:want]
-            out_q.append(np.full(best.size, q_ids[r]))
-            out_i.append(i_ids[best])
-            out_s.append(row[best])
-        return pd.DataFrame({
-            "qid": np.concatenate(out_q), "iid": np.concatenate(out_i), "score": np.concatenate(out_s),
-        })
-    return score
+def _packed(vectors: DataFrame, blocks: int) -> DataFrame:
+    """``(id, indices, weights)`` rows as one row for each block."""
+    rows = vectors.select(_block_of("id", blocks).alias("block"), "id", "indices", "weights")
+    return rows.groupBy("block").applyInArrow(_pack, f"block int, {_PACKED}")
+
+
+def block_count(rows: int, dim: int, tasks: int, block_rows: int | None = None) -> int:
+    """Blocks of at most ``BLOCK_BYTES``, or of ``block_rows``; more where few
+    large ones would leave tasks idle."""
+    most = block_rows or BLOCK_BYTES // (8 * dim)
+    return max(1, math.ceil(rows / most), min(math.ceil(rows / TILE_QUERIES), math.ceil(math.sqrt(tasks))))
+
+
+def tile_rows(queries: DataFrame, items: DataFrame, dim: int, block_rows: int | None = None,
+              seen: DataFrame | None = None) -> DataFrame:
+    """What the tasks get: for every pair of blocks one packed row of queries
+    and one of items, however many vectors these hold, and the ``seen`` pairs
+    whose ids are in the two blocks."""
+    tasks = queries.sparkSession.sparkContext.defaultParallelism
+    n_q, n_i = (block_count(side.count(), dim, tasks, block_rows) for side in (queries, items))
+    columns = [c.split()[0] for c in _PACKED.split(", ")]
+    packed_q = _packed(queries.withColumnRenamed("qid", "id"), n_q).select(
+        F.col("block").alias("qblock"), F.explode(F.sequence(F.lit(0), F.lit(n_i - 1))).alias("iblock"), F.lit("query").alias("kind"), *columns)
+    packed_i = _packed(items.withColumnRenamed("iid", "id"), n_i).select(
+        F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))).alias("qblock"), F.col("block").alias("iblock"), F.lit("item").alias("kind"), *columns)
+    rows = packed_q.union(packed_i)
+    if seen is not None:
+        pairs = seen.select(_block_of("qid", n_q).alias("qblock"), _block_of("iid", n_i).alias("iblock"), F.lit("seen").alias("kind"), "qid", "iid")
+        rows = rows.unionByName(pairs, allowMissingColumns=True)
+    return rows.repartition(n_q * n_i, "qblock", "iblock")
 
 
-def _threshold_scorer(min_score: float, dim: int):
-    def score(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or it.empty:
-            return pd.DataFrame({"qid": [], "iid": [], "score": []})
-        q_ids, i_ids, scores = _block_scores(q, it, dim, exclude_self=True)
-        keep = (scores >= min_score) & (q_ids[:, None] < i_ids[None, :])
-        r, c = np.nonzero(keep)
-        return pd.DataFrame({"qid": q_ids[r], "iid": i_ids[c], "score": scores[r, c]})
-    return score
+def _in_tiles(queries: DataFrame, items: DataFrame, score: Callable, dim: int, block_rows: int | None,
+              seen: DataFrame | None = None) -> DataFrame:
+    """Runs ``score(query_block, item_block, seen_pairs)`` for every pair of blocks."""
+    ship_package(queries.sparkSession)
+    rows, with_seen = tile_rows(queries, items, dim, block_rows, seen), seen is not None
 
+    def per_pair(group: pa.Table) -> pa.Table:
+        kinds = group["kind"].to_numpy()
+        both = [Block(row, dim) for kind in ("query", "item") for row in group.take(np.flatnonzero(kinds == kind)).to_pylist()]
+        found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        if len(both) == 2:
+            shown = group.take(np.flatnonzero(kinds == "seen")) if with_seen else None
+            found = score(*both, shown and (shown["qid"].to_numpy(), shown["iid"].to_numpy()))
+        return pa.table(dict(zip(("qid", "iid", "score"), found)))
+
+    return rows.groupBy("qblock", "iblock").applyInArrow(per_pair, _SCORED)
+
+
+def _scores(queries: np.ndarray, items: np.ndarray, decimals: int | None) -> np.ndarray:
+    scores = queries @ items.T
+    return scores if decimals is None else np.round(scores, decimals)
 
-def _replicated(queries: DataFrame, items: DataFrame, block_rows: int,
-                n_queries: int | None, n_items: int | None):
-    n_q = n_queries if n_queries is not None else queries.count()
-    n_i = n_items if n_items is not None else items.count()
-    qb, ib = _blocks(n_q, block_rows), _blocks(n_i, block_rows)
-    # both block ids are ints on both sides, so equal ids hash to the same task
-    q_rep = queries.withColumn("qblock", _block_of("qid", qb)).withColumn(
-        "iblock", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))
-    )
-    items = items.select("iid", F.col("indices").alias("item_indices"), F.col("weights").alias("item_weights"))
-    i_rep = items.withColumn("iblock", _block_of("iid", ib)).withColumn(
-        "qblock", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
-    )
-    return q_rep, i_rep, ib
 
+def _cut(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best entries of every row, ties by id."""
+    order = np.lexsort((ids, -scores, rows))
+    rows, ids, scores = rows[order], ids[order], scores[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows, "left") < k
+    return rows[kept], ids[kept], scores[kept]
 
-def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, exclude_self: bool = True,
-                  seen: DataFrame | None = None, dim: int = NUM_FEATURES,
-                  block_rows: int = BLOCK_ROWS, n_queries: int | None = None,
-                  n_items: int | None = None, floor: float | None = 0.0,
-                  decimals: int | None = 6) -> DataFrame:
+
+def _best(scores: np.ndarray, item_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best finite entries of every row of scores: rows, item ids and scores."""
+    cut = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(scores), -np.inf)
+    rows, columns = np.nonzero((scores >= cut[:, None]) & np.isfinite(scores))
+    return _cut(rows, item_ids[columns], scores[rows, columns], k)
+
+
+def top_k(queries: DataFrame, items: DataFrame, k: int, *, exclude_self: bool = True,
+          seen: DataFrame | None = None, dim: int = NUM_FEATURES, block_rows: int | None = None,
+          floor: float | None = 0.0, decimals: int | None = 6) -> DataFrame:
     """``(qid, iid, score, rank)``: each query's ``k`` best items by dot
     product rounded to ``decimals`` and above ``floor`` (for unit vectors:
     cosine, by default > 0), ties by item id.
 
     ``queries (qid, indices, weights)`` and ``items (iid, indices, weights)``
-    must be unit length.  ``seen (qid, iid)`` pairs are removed before the
-    cut: each block keeps ``k`` plus the query's number of seen items in that
-    block, the seen pairs are anti-joined away, and the merge cuts to ``k``,
-    which is exact without shipping any seen list into a task."""
-    ship_package(queries.sparkSession)
-    q_rep, i_rep, ib = _replicated(queries, items, block_rows, n_queries, n_items)
-    if seen is not None:
-        per_block = (
-            seen.select("qid", _block_of("iid", ib).alias("iblock"))
-            .groupBy("qid", "iblock").agg(F.count(F.lit(1)).alias("extra"))
-        )
-        q_rep = q_rep.join(per_block, ["qid", "iblock"], "left")
-    else:
-        q_rep = q_rep.withColumn("extra", F.lit(0).cast("bigint"))
-    q_cols = q_rep.select("qblock", "iblock", "qid", "indices", "weights", "extra")
-    i_cols = i_rep.select("qblock", "iblock", "iid", "item_indices", "item_weights")
-    scored = (
-        q_cols.groupBy("qblock", "iblock")
-        .cogroup(i_cols.groupBy("qblock", "iblock"))
-        .applyInPandas(_top_k_scorer(k, dim, exclude_self, floor, decimals), schema=_SCORED)
-    )
-    if seen is not None:
-        scored = scored.join(seen.select("qid", "iid"), ["qid", "iid"], "left_anti")
+    have distinct ids.  ``seen (qid, iid)`` pairs never count."""
+
+    def score(query_block: Block, item_block: Block, shown: tuple | None) -> tuple:
+        found = []
+        if shown:
+            at = [np.searchsorted(block.ids, ids) for block, ids in zip((query_block, item_block), shown)]
+            held = np.all([block.ids[np.minimum(place, len(block.ids) - 1)] == ids
+                           for block, place, ids in zip((query_block, item_block), at, shown)], axis=0)
+            seen_q, seen_i = (place[held] for place in at)
+        for first_q, q_ids, q in query_block.tiles(TILE_QUERIES):
+            best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+            for first_i, i_ids, i in item_block.tiles(TILE_ITEMS):
+                scores = _scores(q, i, decimals)
+                if floor is not None:
+                    scores[scores <= floor] = -np.inf
+                if exclude_self:
+                    scores[q_ids[:, None] == i_ids[None, :]] = -np.inf
+                if shown:
+                    here = (seen_q // TILE_QUERIES == first_q // TILE_QUERIES) & (seen_i // TILE_ITEMS == first_i // TILE_ITEMS)
+                    scores[seen_q[here] - first_q, seen_i[here] - first_i] = -np.inf
+                best = _cut(*map(np.concatenate, zip(best, _best(scores, i_ids, k))), k)
+            found.append((q_ids[best[0]], *best[1:]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    scored = _in_tiles(queries, items, score, dim, block_rows, seen)
     w = Window.partitionBy("qid").orderBy(F.desc("score"), "iid")
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def blocked_pairs_above(vectors: DataFrame, min_score: float, *, dim: int = NUM_FEATURES,
-                        block_rows: int = BLOCK_ROWS, n_rows: int | None = None) -> DataFrame:
-    """``(qid, iid, score)``: every unordered pair (qid < iid) of unit vectors
-    ``(id, indices, weights)`` whose rounded cosine is at least ``min_score``."""
-    queries = vectors.select(F.col("id").alias("qid"), "indices", "weights")
-    items = vectors.select(F.col("id").alias("iid"), "indices", "weights")
-    ship_package(vectors.sparkSession)
-    q_rep, i_rep, _ = _replicated(queries, items, block_rows, n_rows, n_rows)
-    return (
-        q_rep.select("qblock", "iblock", "qid", "indices", "weights").groupBy("qblock", "iblock")
-        .cogroup(i_rep.select("qblock", "iblock", "iid", "item_indices", "item_weights").groupBy("qblock", "iblock"))
-        .applyInPandas(_threshold_scorer(min_score, dim), schema=_SCORED)
-    )
-
-
-def content_similarity(unit_vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS,
+def content_similarity(unit_vectors: DataFrame, k: int = 10, block_rows: int | None = None,
                        query_ids: DataFrame | None = None) -> DataFrame:
     """``(news_id, other_id, score, rank)``: each article's ``k`` most similar
     other articles; ``unit_vectors`` is ``(news_id, indices, weights)`` with
@@ -182,21 +198,25 @@ def content_similarity(unit_vectors: DataFrame, k: int = 10, block_rows: int = B
         queries = queries.join(query_ids.select("news_id").distinct(), "news_id", "left_semi")
     queries = queries.select(F.col("news_id").alias("qid"), "indices", "weights")
     items = unit_vectors.select(F.col("news_id").alias("iid"), "indices", "weights")
-    n = unit_vectors.count()
-    n_q = n if query_ids is None else queries.count()
-    top = blocked_top_k(queries, items, k, block_rows=block_rows, n_queries=n_q, n_items=n)
-    return top.select(
-        F.col("qid").alias("news_id"), F.col("iid").alias("other_id"), "score", F.col("rank").cast("int")
-    )
+    return top_k(queries, items, k, block_rows=block_rows).select(
+        F.col("qid").alias("news_id"), F.col("iid").alias("other_id"), "score", F.col("rank").cast("int"))
 
 
-def near_duplicate_pairs(unit_vectors: DataFrame, min_score: float = 0.9,
-                         block_rows: int = BLOCK_ROWS) -> DataFrame:
+def near_duplicate_pairs(unit_vectors: DataFrame, min_score: float = 0.9, block_rows: int | None = None) -> DataFrame:
     """``(news_id, other_id, score)`` for every pair with rounded cosine >= ``min_score``."""
-    pairs = blocked_pairs_above(
-        unit_vectors.select(F.col("news_id").alias("id"), "indices", "weights"), min_score,
-        block_rows=block_rows,
-    )
+
+    def score(query_block: Block, item_block: Block, _) -> tuple:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for _, q_ids, q in query_block.tiles(TILE_QUERIES):
+            for _, i_ids, i in item_block.tiles(TILE_ITEMS):
+                if q_ids[0] < i_ids[-1]:
+                    scores = _scores(q, i, 6)
+                    rows, columns = np.nonzero((scores >= min_score) & (q_ids[:, None] < i_ids[None, :]))
+                    found.append((q_ids[rows], i_ids[columns], scores[rows, columns]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    sides = (unit_vectors.select(F.col("news_id").alias(name), "indices", "weights") for name in ("qid", "iid"))
+    pairs = _in_tiles(*sides, score, NUM_FEATURES, block_rows)
     return pairs.select(F.col("qid").alias("news_id"), F.col("iid").alias("other_id"), "score")
 
 
@@ -251,6 +271,22 @@ def _block_means(items: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
     return numbers, means / sizes["rows"].to_numpy()[:, None]
 
 
+def _block_scorer(k: int, dim: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Each query's ``k`` best items of a block, itself left out."""
+
+    def score(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or items.empty:
+            return pd.DataFrame({"qid": [], "iid": [], "score": []})
+        q_ids, i_ids = queries["qid"].to_numpy(np.int64), items["iid"].to_numpy(np.int64)
+        scores = _scores(_densify(queries["indices"], queries["weights"], dim),
+                         _densify(items["item_indices"], items["item_weights"], dim), 6)
+        scores[(scores <= 0) | (q_ids[:, None] == i_ids[None, :])] = -np.inf
+        rows, ids, best = _best(scores, i_ids, k)
+        return pd.DataFrame({"qid": q_ids[rows], "iid": ids, "score": best})
+
+    return score
+
+
 def approx_top_k(unit_vectors: DataFrame, k: int = 10, near: int = 24, block_rows: int = 1024,
                  dim: int = NUM_FEATURES) -> DataFrame:
     """``(news_id, other_id, score, rank)``: each article's ``k`` best others
@@ -268,7 +304,7 @@ def approx_top_k(unit_vectors: DataFrame, k: int = 10, near: int = 24, block_row
     is approximate."""
     ship_package(unit_vectors.sparkSession)
     base = unit_vectors.select(F.col("news_id").alias("qid"), "indices", "weights")
-    blocks = _blocks(base.count(), block_rows)
+    blocks = max(1, math.ceil(base.count() / block_rows))
     clusters = min(MOST_CLUSTERS, math.ceil(blocks / 4))
     sample = base.orderBy(F.xxhash64("qid"), "qid").limit(SAMPLE_ROWS * clusters).toPandas()
     if sample.empty:
@@ -292,7 +328,7 @@ def approx_top_k(unit_vectors: DataFrame, k: int = 10, near: int = 24, block_row
         F.col("indices").alias("item_indices"), F.col("weights").alias("item_weights"))
     scored = (
         queries.drop("parts").groupBy("block", "part").cogroup(items.groupBy("block", "part"))
-        .applyInPandas(_top_k_scorer(k, dim, exclude_self=True), schema=_SCORED)
+        .applyInPandas(_block_scorer(k, dim), schema=_SCORED)
     )
     w = Window.partitionBy("qid").orderBy(F.desc("score"), "iid")
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(

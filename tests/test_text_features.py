@@ -162,6 +162,17 @@ def test_small_blocks_give_the_same_top_k(spark):
     blocked = {(r.news_id, r.other_id, r.rank)
                for r in similarity.content_similarity(unit, block_rows=37).collect()}
     assert whole == blocked
+    pairs = [{tuple(r) for r in similarity.near_duplicate_pairs(unit, 0.5, block_rows=n).collect()} for n in (None, 37)]
+    assert pairs[0] == pairs[1] != set()
+
+
+def test_only_packed_blocks_are_copied(spark):
+    """Without packing, each of the vectors would go to every block of the other side."""
+    unit = features.normalized(features.tfidf_features(Tables(spark, data_dir("sf0.01")).news))
+    sides = [unit.withColumnRenamed("news_id", name) for name in ("qid", "iid")]
+    blocks = similarity.block_count(unit.count(), features.NUM_FEATURES, 8, block_rows=37)
+    assert blocks > 5
+    assert similarity.tile_rows(*sides, features.NUM_FEATURES, block_rows=37).count() == 2 * blocks ** 2 < unit.count()
 
 
 def test_near_duplicates_match_brute_force(spark):
