@@ -14,12 +14,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from feedrank.plans import corpus, recommend, reports, state, streaming, text
+from feedrank.plans import corpus, evaluation, maintenance, recommend, reports, state, streaming, text
 
-_MODULES = (state, reports, recommend, text, corpus, streaming)
+_MODULES = (state, reports, recommend, text, corpus, streaming, maintenance, evaluation)
 _HELPERS = {"Tables", "write_table", "feed_table", "blend_sources", "content_lists", "popular_lists",
             "fit_als_top", "feed_builder", "build_feed", "write_verdicts", "reference_sql", "new_run_dir",
-            "read_stream_table"}
+            "read_stream_table", "run_month", "split_feedback", "hit_rates"}
 
 
 def jobs() -> dict:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.operators import cards, collaborative, content, features, feed, popularity
+from feedrank.operators import cards, co_likes, collaborative, content, features, feed, popularity
 from feedrank.operators.reports import feed_source_coverage as _coverage
 from feedrank.plans.common import Tables, write_table
 from feedrank.session import new_run_dir
@@ -60,6 +60,12 @@ def popular_first_page_cards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def also_liked_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article's ten others most often liked by the same users."""
+    t = Tables(spark, folder)
+    return co_likes.also_liked(t.news, t.interactions)
+
+
 def content_previews(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The short preview of each article shown on feed cards."""
     from feedrank.functions.text import preview

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedrank.operators import cards
 from feedrank.operators import reports as rp
+from feedrank.operators import trends
 from feedrank.plans.common import Tables
 
 
@@ -122,3 +123,9 @@ def feed_page_depth(spark: SparkSession, folder: str) -> DataFrame:
 def user_feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's valid feedback by action, with first and last receipt."""
     return rp.user_feedback_summary(Tables(spark, folder).feedback)
+
+
+def trending_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten articles whose clicks rose most above their usual level."""
+    t = Tables(spark, folder)
+    return trends.trending_articles(t.news, t.feedback)

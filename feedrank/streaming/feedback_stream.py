@@ -216,17 +216,27 @@ class FeedbackStateJob:
         )
         self.feeds.write(feed, batch_id)
 
-    def run(self, events: DataFrame) -> None:
+    def start(self) -> None:
+        """Makes the stored state the first base, unless the folder has one."""
         self.base_state.write(fb.state_table(self.interactions), -1)
         self.base_totals.write(fb.reaction_tallies(self.interactions).select(
             "news_id", F.lit(0).cast("bigint").alias("clicks"), F.col("like_count").alias("likes"),
             F.col("hate_count").alias("hates")), -1)
+
+    def run(self, events: DataFrame) -> None:
+        self.start()
         run_available(deduplicated(events).writeStream.foreachBatch(self.per_batch), f"{self.root}/_checkpoint")
 
     # -- results -------------------------------------------------------------------
     def last_batch(self) -> int | None:
         return max(self.deltas.batches(), default=None)
 
+    def changed_pairs(self, batch_id: int) -> int:
+        """Pairs of user and article whose reaction a batch added or changed."""
+        before = self._state(batch_id).select(*fb.PAIR, F.col("react").alias("old"), F.lit(True).alias("known"))
+        after = self.changes.read(_STATE, batch_id - 1, batch_id + 1).join(before, fb.PAIR, "left")
+        return after.filter(F.col("known").isNull() | ~F.col("old").eqNullSafe(F.col("react"))).count()
+
     def final_state(self) -> DataFrame:
         return self._state().drop(fb.STATE_KEY)
 
