@@ -122,3 +122,19 @@ def test_later_events_never_change_a_list(spark, monkeypatch):
         assert (row.users, row.recommended, row.hits) == (len(users), len(listed), len(listed & targets))
         assert math.isclose(row.recall, sum(hit[u] / own[u] for u in users) / len(users), abs_tol=1e-12)
         assert row.precision == (row.hits / row.recommended if row.recommended else None)
+
+
+def test_tuning_uses_one_split(spark):
+    rows = evaluation.tune_collaborative_model(spark, data_dir("odd")).collect()
+    assert [(r.factors, r.regularisation) for r in rows] == [(f, g) for f in (5, 10, 20) for g in (0.05, 0.1, 0.5)]
+    ratings = {(r.user_id, r.news_id): {"like": 1.0, "hate": -1.0, "click": 0.5}.get(r.react, 0.0)
+               for r in Tables(spark, data_dir("odd")).interactions.collect()}
+    train = {pair: rating for pair, rating in ratings.items() if sum(pair) % 5}
+    users, articles = {u for u, _ in train}, {n for _, n in train}
+    test = [rating for (u, n), rating in ratings.items() if (u + n) % 5 == 0 and u in users and n in articles]
+    mean = sum(train.values()) / len(train)
+    baseline = math.sqrt(sum((rating - mean) ** 2 for rating in test) / len(test))
+    assert all(r.test_rows == len(test) and math.isclose(r.baseline_rmse, baseline, rel_tol=1e-6) for r in rows)
+    assert [r.best for r in rows] == [r.rmse == min(r.rmse for r in rows) for r in rows]
+    [other] = evaluation.tune_collaborative_model(spark, data_dir("odd"), (10,), (0.1,), seed=7).collect()
+    assert len(test) < 100 or math.isclose(other.rmse, rows[4].rmse, rel_tol=0.1)
