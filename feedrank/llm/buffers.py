@@ -59,9 +59,10 @@ def _powers(count: int) -> list[np.ndarray]:
 class Words:
     """The words of many texts: runs of letters and digits, without regard to
     the case of ASCII and Latin-1 letters.  ``starts`` and ``ends`` are byte
-    positions, ``owner`` is each word's row, and any span can be hashed."""
+    positions, ``owner`` is each word's row, and any span can be hashed.  With
+    ``unspaced``, each character of Chinese or Japanese writing is a word."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, unspaced: bool = False):
         folded = _FOLDED[data]
         accented = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)
         folded[1:][accented] += 0x20
@@ -69,6 +70,9 @@ class Words:
         inside[1:-1] = folded != 0
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
+        if unspaced:
+            signs = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+            edge[signs] = edge[signs + 3] = True
         self.starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
         self.ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
         self.owner = np.searchsorted(offsets, self.starts, "right") - 1

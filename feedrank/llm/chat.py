@@ -32,6 +32,10 @@ _MARK = re.compile(r"([<\[])(\\*)(?=/?s>|/?INST\])")
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(?=/?s>|/?INST\])")
 
 
+def _plain(text: str) -> str:
+    return _ESCAPED.sub(r"\1\2", text)
+
+
 def parse(formatted: str) -> Iterator[tuple[str, str, int, int]]:
     """Role and text of every turn, and where an answer's text begins and ends
     (equal places for other turns)."""
@@ -41,11 +45,11 @@ def parse(formatted: str) -> Iterator[tuple[str, str, int, int]]:
             line = formatted.index("\n", at)
             end = formatted.index(_CLOSE, line)
             role = formatted[at + len(_OPEN):line]
-            yield json.loads(f'"{role}"') if "\\" in role else role, _ESCAPED.sub(r"\1\2", formatted[line + 1:end]), 0, 0
+            yield json.loads(f'"{role}"') if "\\" in role else role, _plain(formatted[line + 1:end]), 0, 0
             at = end + len(_CLOSE)
         else:
             end = formatted.index(_END, at)
-            yield ANSWERING, _ESCAPED.sub(r"\1\2", formatted[at:end]), at, end
+            yield ANSWERING, _plain(formatted[at:end]), at, end
             at = end + len(_END)
 
 
@@ -87,7 +91,7 @@ _DIGESTS = ("conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars big
 def read_back(formatted: DataFrame) -> DataFrame:
     """Parses formatted conversations and sums up what they hold: number of
     turns, a digest of all roles and texts (each followed by a line end),
-    length and digest of the text that loss is taken on, and the formatted
+    length and digest of the text under the loss mask, and the formatted
     length.  Turns come in ascending order (null first, ties by their text).
     Only running digests are kept, however long a conversation is."""
     ship_package(formatted.sparkSession)
@@ -111,12 +115,12 @@ def read_back(formatted: DataFrame) -> DataFrame:
                         done.append(row())
                     current, turns, loss, counts = (conv_id,), hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
                 counts[2] += len(text)
-                for role, said, _, _ in parse(text):
+                for role, said, begin, end in parse(text):
                     counts[0] += 1
                     turns.update(f"{role}\n{said}\n".encode())
-                    if role == ANSWERING:
-                        counts[1] += len(said)
-                        loss.update(said.encode())
+                    learned = _plain(text[begin:end])
+                    counts[1] += len(learned)
+                    loss.update(learned.encode())
             yield table()
             done = []
         if current:

@@ -1,7 +1,8 @@
 """Benchmark decontamination: training documents that quote test items.
 
-Every run of five words of an item is a seed, however many items have it.  The
-seeds go into a bitmap of bounded size, which marks the passages of documents
+Every run of five words of an item is a seed, however many items have it; short
+items have shorter seeds, and in Chinese or Japanese each character is a word.
+The seeds go into a bitmap of bounded size, which marks the passages of documents
 that may hold one; a join on the seeds then pairs passages with items.  Each
 pair is aligned word by word (Smith-Waterman), so copies with words changed,
 added or left out are found as well, and chance matches are not reported.
@@ -20,9 +21,13 @@ from feedrank.llm.buffers import Words, flat_bytes, text_slices
 from feedrank.llm.components import stored
 from feedrank.session import ship_package
 
-SEED_WORDS = 5
+#: Words in a seed, from the shortest of short items to the usual length.
+LEAST_SEED, SEED_WORDS = 3, 5
+LENGTHS = (0, *range(LEAST_SEED, SEED_WORDS + 1))
 #: Share of the best possible alignment score from which a passage is a copy.
 LEAST_SCORE = 0.6
+#: Items of fewer words need a larger share, as a common phrase soon fills half of them.
+SHORT_WORDS, SHORT_SCORE = 8, 0.8
 
 _SEEDS = "array<bigint>"
 _PASSAGES = "array<struct<passage string, seeds array<bigint>>>"
@@ -30,29 +35,44 @@ _MATCH, _OTHER, _GAP = 2, -1, -1
 _BLOCK_BITS = 1 << 15
 
 
-def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the run of words that begins at each word, and whether there is
-    one: a text with fewer words than a seed is one run."""
+def _words(texts: pa.Array) -> Words:
+    return Words(*flat_bytes(texts), unspaced=True)
+
+
+def _seeds(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the run of ``length`` words that begins at each word, and whether
+    there is one.  Length 0 stands for the whole text, if it is shorter than any seed."""
     single = words.hashes(words.starts, words.ends)
     first = np.searchsorted(words.owner, words.owner, "left")
     last = np.searchsorted(words.owner, words.owner, "right")
-    here = np.arange(len(single))
-    found, whole = np.zeros(len(single), np.uint64), here + SEED_WORDS <= last
-    whole |= (here == first) & (last - first < SEED_WORDS)
-    for step in range(SEED_WORDS):
+    here, steps = np.arange(len(single)), length or LEAST_SEED - 1
+    whole = here + length <= last if length else (here == first) & (last - first < LEAST_SEED)
+    found = np.full(len(single), length, np.uint64)
+    for step in range(steps):
         inside = here + step < last
         found[inside] = (found[inside] + single[here[inside] + step] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         found[inside] ^= found[inside] >> np.uint64(31)
     return found.view(np.int64), whole
 
 
+def _seed_lengths(words: Words, rows: int) -> np.ndarray:
+    """Words in a seed of each text: about a quarter of a short text, so that
+    some seed outlives a change in every fifth word."""
+    counts = np.bincount(words.owner, minlength=rows)
+    return np.where(counts < LEAST_SEED, 0, np.clip(counts // 4, LEAST_SEED, SEED_WORDS))
+
+
 def _item_seeds(text: Column) -> Column:
     @F.arrow_udf(_SEEDS)
     def seeds(texts: pa.Array) -> pa.Array:
-        words = Words(*flat_bytes(texts))
-        found, whole = _seeds(words)
-        cuts = np.searchsorted(words.owner[whole], np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found[whole]))
+        words = _words(texts)
+        lengths = _seed_lengths(words, len(texts))[words.owner]
+        found, chosen = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), bool)
+        for length in LENGTHS:
+            own, whole = _seeds(words, length)
+            found, chosen = np.where(lengths == length, own, found), chosen | whole & (lengths == length)
+        cuts = np.searchsorted(words.owner[chosen], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found[chosen]))
 
     return seeds(text)
 
@@ -77,10 +97,15 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
 def _mark(texts: pa.Array, bits: np.ndarray, reach: int) -> list[list[dict] | None]:
     """Passages around possible seeds, ``reach`` words beyond them on either side."""
     data, offsets = flat_bytes(texts)
-    words = Words(data, offsets)
-    seeds, whole = _seeds(words)
-    place = seeds & (8 * len(bits) - 1)
-    hit = np.flatnonzero(whole & (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool))
+    words = Words(data, offsets, unspaced=True)
+    hits, kept = [], []
+    for length in LENGTHS:
+        seeds, whole = _seeds(words, length)
+        place = seeds & (8 * len(bits) - 1)
+        hits.append(np.flatnonzero(whole & (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
+        kept.append(seeds[hits[-1]])
+    order = np.argsort(np.concatenate(hits), kind="stable")
+    hit, seeds = np.concatenate(hits)[order], np.concatenate(kept)[order]
     found: list[list[dict] | None] = [None] * len(texts)
     if not len(hit):
         return found
@@ -90,7 +115,7 @@ def _mark(texts: pa.Array, bits: np.ndarray, reach: int) -> list[list[dict] | No
         first = max(hit[a] - reach, np.searchsorted(words.owner, row, "left"))
         last = min(hit[b - 1] + SEED_WORDS + reach, np.searchsorted(words.owner, row, "right")) - 1
         passage = data[words.starts[first]:words.ends[last]].tobytes().decode()
-        found[row] = (found[row] or []) + [{"passage": passage, "seeds": np.unique(seeds[hit[a:b]])}]
+        found[row] = (found[row] or []) + [{"passage": passage, "seeds": np.unique(seeds[a:b])}]
     return found
 
 
@@ -119,10 +144,18 @@ def alignment_scores(passages: list[np.ndarray], items: list[np.ndarray]) -> np.
 
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    words = Words(*flat_bytes(texts))
+    words = _words(texts)
     return np.split(words.hashes(words.starts, words.ends), np.searchsorted(words.owner, np.arange(1, len(texts))))
 
 
+def _word_counts(text: Column) -> Column:
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(_words(texts).owner, minlength=len(texts)))
+
+    return count(text)
+
+
 def _alignment(passage: Column, item: Column) -> Column:
     @F.arrow_udf("double")
     def align(passages: pa.Array, items: pa.Array) -> pa.Array:
@@ -143,14 +176,16 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, least_score: float = LEA
     """``doc_id``, ``text_hash``, ``item_id`` and ``score`` for every document
     and benchmark item that it holds a copy of.
 
+    Items of one or two words are found only where they are the whole text.
     Equal item texts are searched for once and all reported.  Null texts and
     texts without words match nothing.  Repeated rows give one result row.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = stored(items.where("text is not null").select(
-        F.xxhash64("text").alias("item"), F.col("text").alias("item_text")).distinct(), "benchmark-items")
-    reach = texts.agg(F.max(F.regexp_count("item_text", F.lit(r"\s+")) + 1)).first()[0] or 0
+        F.xxhash64("text").alias("item"), F.col("text").alias("item_text")).distinct().withColumn(
+            "item_words", _word_counts(F.col("item_text"))), "benchmark-items")
+    reach = texts.agg(F.max("item_words")).first()[0] or 0
     seeds = stored(texts.select(F.explode(_item_seeds(F.col("item_text"))).alias("seed"), "item").distinct(), "benchmark-seeds")
     bits = spark.sparkContext.broadcast(_bitmap(seeds.select("seed").distinct()))
 
@@ -165,8 +200,9 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, least_score: float = LEA
     pairs = (passages.select("place", F.explode("seeds").alias("seed")).distinct()
              .join(seeds, "seed").select("place", "item").distinct())
     pairs = pairs.join(passages.select("place", "passage").dropDuplicates(["place"]), "place").join(texts, "item")
-    scored = pairs.select("place", "item", _alignment(F.col("passage"), F.col("item_text")).alias("score"))
-    scored = stored(scored.where(F.col("score") >= least_score), "benchmark-copies")
+    scored = pairs.select("place", "item", "item_words", _alignment(F.col("passage"), F.col("item_text")).alias("score"))
+    least = F.when(F.col("item_words") < SHORT_WORDS, max(SHORT_SCORE, least_score)).otherwise(least_score)
+    scored = stored(scored.where(F.col("score") >= least).drop("item_words"), "benchmark-copies")
     named = items.select("item_id", F.xxhash64("text").alias("item")).distinct()
     return (passages.select("doc_id", "text_hash", "place").join(scored, "place").join(named, "item")
             .groupBy("doc_id", "text_hash", "item_id").agg(F.max("score").alias("score")))

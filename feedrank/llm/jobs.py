@@ -55,8 +55,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     common = "filter(found, s -> s.kind != 'novel')"
     counts = [F.expr(f"cast(size(filter(found, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}")
               for kind in ("assign", "access", "hex", "novel")]
-    return spans.select("doc_id", *counts, F.sha2(listed(common).cast("binary"), 256).alias("base_sha256"),
-                        listed("found").alias("spans"))
+    return spans.select("doc_id", *counts[:3], F.sha2(listed(common).cast("binary"), 256).alias("base_sha256"),
+                        listed("found").alias("spans"), counts[3])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,11 @@ HALVED_INPUTS = np.array([0.5, 0.5, 1], np.float32).reshape(3, 1, 1)
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str) -> bool:
+    """Whether there is any letter; number signs such as a half aren't letters."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -219,7 +224,7 @@ def language(text: Column, model: LanguageModel | None) -> Column:
         for part in text_slices(texts, SLICE_BYTES):
             chances = model.document_scores(*flat_bytes(part)) if model else None
             for row, value in enumerate(part.to_pylist()):
-                known = model is not None and value is not None and _LETTER.search(value) is not None
+                known = model is not None and value is not None and has_letter(value)
                 best = int(chances[row].argmax()) if known else 0
                 names.append(model.languages[best] if known else UNKNOWN)
                 scores.append(min(1.0, float(chances[row, best])) if known else 0.0)

@@ -19,6 +19,7 @@ row for each block (about a million at most) in Spark.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,10 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3.0
 WORD = r"[^\x20\x09-\x0D]+"
 LEAST_BLOCK_WORDS, MOST_BLOCKS = 1 << 14, 1 << 20
-SHARD_WORDS, MOST_SHARDS = 1 << 22, 1 << 12
+#: A shard has about so many words; beyond many shards they become larger first.
+SHARD_WORDS, MANY_SHARDS, LARGE_SHARD_WORDS = 1 << 22, 1 << 12, 1 << 26
+#: Numbers of blocks that a worker keeps of the tree.
+KEPT_QUOTAS = 1 << 22
 
 _SOURCE = "source string, source_no int, source_size bigint, target double, repeats int, extra bigint, blocks bigint"
 
@@ -55,13 +59,48 @@ def targets(sizes: list[int], weights: list[float], most_repeats: float = MOST_R
     return [found[k] for k in range(len(sizes))]
 
 
-def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """Blocks of each source (columns) for every shard (rows), whose totals differ by rounding only."""
-    if shards == 1:
-        return quotas[None, :]
-    left = shards // 2
-    taken = rng.multivariate_hypergeometric(quotas, int(quotas.sum()) * left // shards, method="marginals")
-    return np.concatenate([split_quotas(taken, left, rng), split_quotas(quotas - taken, shards - left, rng)])
+class QuotaTree:
+    """Deals the blocks of all sources to shards.  Each node of the tree halves
+    its shards and draws how many blocks of every source go left; a draw depends
+    on the node alone, so every worker finds the same ones and keeps only those
+    it needs."""
+
+    def __init__(self, quotas: np.ndarray, shards: int, seed: int):
+        self.shards, self._quotas, self._seed = shards, quotas, seed
+        self._left = lru_cache(max(64, KEPT_QUOTAS // max(1, len(quotas))))(self._left)
+
+    def __reduce__(self):
+        return QuotaTree, (self._quotas, self.shards, self._seed)
+
+    def _left(self, first: int, count: int) -> np.ndarray:
+        """Blocks of each source for the left half of some shards."""
+        quotas, rng = self.quotas(first, count), np.random.default_rng([self._seed, first, count])
+        return rng.multivariate_hypergeometric(quotas, int(quotas.sum()) * (count // 2) // count, method="marginals")
+
+    def quotas(self, first: int, count: int = 1) -> np.ndarray:
+        """Blocks of each source for ``count`` shards that a node of the tree holds."""
+        found, at, wide = self._quotas, 0, self.shards
+        while (at, wide) != (first, count):
+            left = self._left(at, wide)
+            if first < at + wide // 2:
+                found, wide = left, wide // 2
+            else:
+                found, at, wide = found - left, at + wide // 2, wide - wide // 2
+        return found
+
+    def shard(self, source: int, turn: int) -> int:
+        """The shard of a source's block, by the block's turn among all that the
+        source gives; -1 beyond them."""
+        if not 0 <= turn < self._quotas[source]:
+            return -1
+        at, wide = 0, self.shards
+        while wide > 1:
+            left = int(self._left(at, wide)[source])
+            if turn < left:
+                wide //= 2
+            else:
+                turn, at, wide = turn - left, at + wide // 2, wide - wide // 2
+        return at
 
 
 def _order(seed: int) -> Column:
@@ -123,21 +162,18 @@ class Mix:
         quotas = {row.source_no: row.quota for row in blocks.groupBy("source_no").agg(F.sum(used).alias("quota")).collect()}
         return blocks.join(cuts, ["source_no", "block"], "left").select(
             "source_no", "block", (F.col("part") == F.col("words")).alias("whole"), "cut", "share",
-            self._shards(quotas)(*(F.col(c) for c in ("source_no", "rank", "count", "repeats")), used.cast("int")).alias("shards"))
+            self._shards(quotas)(*(F.col(c) for c in ("source_no", "rank", "count")), used.cast("int")).alias("shards"))
 
     def _shards(self, quotas: dict[int, int]):
         counts = np.array([quotas.get(k, 0) for k in range(max(quotas, default=0) + 1)], np.int64)
         total = sum(row.target for row in self.sources.select("target").toLocalIterator())
-        self.shard_count = int(min(MOST_SHARDS, max(1, total // SHARD_WORDS)))
-        ends = np.cumsum(split_quotas(counts, self.shard_count, np.random.default_rng(self._seed)), axis=0)
+        self.shard_count = int(max(1, min(MANY_SHARDS, total // SHARD_WORDS), total // LARGE_SHARD_WORDS))
+        tree = QuotaTree(counts, self.shard_count, self._seed)
 
         @F.arrow_udf("array<int>")
-        def deal(source: pa.Array, rank: pa.Array, count: pa.Array, repeats: pa.Array, used: pa.Array) -> pa.Array:
-            found = []
-            for s, r, n, full, k in zip(*(x.to_pylist() for x in (source, rank, count, repeats, used))):
-                turns = [n * turn + r for turn in range(k)]
-                found.append(np.searchsorted(ends[:, s], turns, "right").tolist())
-            return pa.array(found, pa.list_(pa.int32()))
+        def deal(source: pa.Array, rank: pa.Array, count: pa.Array, used: pa.Array) -> pa.Array:
+            rows = zip(*(x.to_pylist() for x in (source, rank, count, used)))
+            return pa.array([[tree.shard(s, n * turn + r) for turn in range(k)] for s, r, n, k in rows], pa.list_(pa.int32()))
 
         return deal
 
@@ -148,9 +184,11 @@ class Mix:
         return self._placed(docs).join(self.blocks, ["source_no", "block"]).withColumn("part", part.cast("bigint"))
 
     def report(self) -> DataFrame:
-        """What the mix takes of every document, repetitions counted."""
-        return self._taken(self.sized).select(
-            "doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size") + F.col("part")).alias("taken"))
+        """What the mix takes of every document: the words of all its copies
+        that the tree deals to shards."""
+        dealt = F.expr("""aggregate(transform(shards, (shard, k) -> if(shard < 0, 0L, if(k < repeats, size, part))),
+                          0L, (total, words) -> total + words)""")
+        return self._taken(self.sized).select("doc_id", "size", "source_size", "target", dealt.alias("taken"))
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed documents, shard by shard in random order, with their own

@@ -38,7 +38,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = ("auth", "bearer", "credential", "key", "passphrase", "passwd", "password", "private", "pwd", "secret",
              "signature", "token")
 _CONTEXT = re.compile("|".join(map(_either_case, SENSITIVE)))
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: ``=`` only pads the end of a token; before it stands a name.
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _WORDLESS = re.compile(r"[^A-Za-z0-9]*")
 
 #: Kinds of characters that tokens are made of.  A token of hexadecimal digits in one case uses no others.
@@ -55,6 +57,14 @@ IDENTIFIERS = ("access_token", "account", "application", "authorization", "backg
                "test", "timestamp", "transaction", "undefined", "username", "validation", "value", "variable", "version")
 
 
+def _is_name(token: str) -> bool:
+    """Whether a token is joined from several words, of three characters on
+    average, as names in source code are.  In random text, capitals, small
+    letters and digits follow each other in much shorter runs."""
+    parts = _PART.findall(token)
+    return len(parts) > 1 and sum(map(len, parts)) >= 3 * len(parts)
+
+
 class SecretScanner:
     """``reach``: characters of context on either side; ``novelty``: compressed
     bytes from which a token counts as key material, for each character or for
@@ -83,6 +93,8 @@ class SecretScanner:
         return sum(self.added_bytes(t, len(around[0]), len(around[0]) + size) for t in tries) / len(tries)
 
     def _is_key(self, text: str, start: int, end: int) -> bool:
+        if _is_name(text[start:end]):
+            return False
         added = self.added_bytes(text, start, end)
         return added >= self.novelty or added >= self.novelty * self._random_bytes(text, start, end)
 

@@ -127,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_of_each: int = 3000, m
     a hash of their id, with at most ``most_chars`` characters each; of rows
     that repeat an id, one counts.  Without toxic examples every score is 0."""
     sample = even_sample(labels.where("toxic in (0, 1)"), "toxic", "doc_id", most_of_each)
-    rows = (docs.where("text is not null").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
+    rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
             .agg(F.min(F.left("text", F.lit(most_chars))).alias("text")).collect())
     rows.sort(key=lambda row: (row.doc_id, row.toxic, row.text))
     return train([row.text for row in rows], [row.toxic for row in rows])

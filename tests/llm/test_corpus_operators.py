@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedrank.llm import near_duplicates as nd
-from feedrank.llm.decontaminate import benchmark_copies, without_benchmark_copies
-from feedrank.llm.mixing import Mix, split_quotas, targets
+from feedrank.llm.decontaminate import alignment_scores, benchmark_copies, without_benchmark_copies
+from feedrank.llm.mixing import Mix, QuotaTree, targets
 from feedrank.llm.token_store import PerfectHash, TokenShard, read_documents, shards, write_tokens
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -102,6 +102,40 @@ def test_benchmark_copies(spark, docs):
     assert benchmark_copies(both, bench.limit(0)).count() == benchmark_copies(both.limit(0), bench).count() == 0
 
 
+def test_short_edited_and_unspaced_items(spark):
+    """Made-up questions: short ones inside longer texts, Chinese ones inside a
+    sentence, and copies in which a fifth of 15 words is changed."""
+    items = _texts(200, 15, seed=21)
+    rng, edited = np.random.default_rng(3), []
+    for item in items:
+        words = item.split()
+        for k in rng.choice(15, 3, replace=False):
+            words[k] = "changed"
+        edited.append(f"so {' '.join(words)} then")
+    short = ["capital of France Paris", "中国的首都是什么", "go home"]
+    bench = spark.createDataFrame([*enumerate(items + short)], "item_id bigint, text string")
+    texts = [*edited, "ask for the Capital of France: Paris, they say", "有人问中国的首都是什么呢", "they go home now", "go home", "the capital of France is far"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_copies(docs, bench).collect()}
+    assert {pair for pair in found if pair[0] >= 200} == {(200, 200), (201, 201), (203, 202)}
+    assert all(doc == item for doc, item in found if doc < 200) and len(found) - 3 >= 180
+
+
+def _plain_alignment(text: list[int], item: list[int]) -> float:
+    table = np.zeros((len(text) + 1, len(item) + 1), int)
+    for k, a in enumerate(text, 1):
+        for m, b in enumerate(item, 1):
+            table[k, m] = max(0, table[k - 1, m - 1] + (2 if a == b else -1), table[k - 1, m] - 1, table[k, m - 1] - 1)
+    return table.max() / (2 * len(item))
+
+
+def test_alignment_equals_the_plain_table():
+    rng = np.random.default_rng(8)
+    pairs = [[rng.integers(1, 6, rng.integers(1, 30)).astype(np.uint64) for _ in range(2)] for _ in range(60)]
+    scores = alignment_scores(*map(list, zip(*pairs)))
+    assert scores == pytest.approx([_plain_alignment(*map(list, pair)) for pair in pairs])
+
+
 def test_copies_of_items_from_one_template(spark):
     """Of a made-up template with a number in it, a copy with yet another number is found, too."""
     words = _texts(1, 40, seed=12)[0].split()
@@ -116,8 +150,12 @@ def test_targets_are_capped_and_reshared():
     found = targets([10, 1000, 990, 0], [5, 2, 1, 5])
     assert found[0] == 30 and found[3] == 0 and sum(found) == pytest.approx(2000)
     quotas = np.array([50, 7, 0, 900])
-    split = split_quotas(quotas, 13, np.random.default_rng(1))
+    tree = QuotaTree(quotas, 13, 1)
+    split = np.array([tree.quotas(shard) for shard in range(13)])
     assert (split.sum(axis=0) == quotas).all() and np.ptp(split.sum(axis=1)) <= 4
+    dealt = [[tree.shard(source, turn) for turn in range(-1, quotas[source] + 1)] for source in range(4)]
+    assert all(own[0] == own[-1] == -1 for own in dealt)
+    assert [np.bincount(own[1:-1], minlength=13).tolist() for own in dealt] == split.T.tolist()
 
 
 def test_mix_reaches_its_targets(spark, docs):
@@ -159,6 +197,18 @@ def test_unlabelled_documents_stay(spark, docs):
         assert kept.count() == docs.where("text is not null and trim(text) not in ('', '\t')").count()
 
 
+def test_texts_in_no_likely_language_go(spark):
+    """Made-up languages; the last text takes every language in turn."""
+    rng = np.random.default_rng(0)
+    parts = {"aa": ["lo", "mi", "ka "], "bb": ["sch", "g ", "ße"], "cc": ["qu", "ix ", "zz"], "dd": ["wyn", "th ", "dd"],
+             "ee": ["vo", "vu ", "va"], "ff": ["jej", "jo ", "ja"], "hh": ["ppe", "pu ", "po"]}
+    rows = [(k, "".join(rng.choice(parts[lang], 60)), lang) for k, lang in enumerate([*parts] * 40)]
+    mixed = "".join(piece for _ in range(30) for own in parts.values() for piece in rng.choice(own, 8))
+    table = spark.createDataFrame([*rows, (900, mixed, None), (901, "½ 12", "aa"), (902, None, "aa")], "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
+    assert kept == {r[0] for r in rows}
+
+
 def test_pipeline_on_small_tables(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, _texts(1, 40, seed=9)[0])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
