@@ -1,6 +1,6 @@
 """From raw documents to a tokenised training set, stage by stage.
 
-Documents without any letters go, then near duplicates and copies of benchmark
+Documents in no known language go, then near duplicates and copies of benchmark
 items; what is left is mixed to the sources' weights and written as token ids.
 Each stage reads what the one before it has written.
 """
@@ -13,21 +13,25 @@ from pyspark.sql import functions as F
 from feedrank.llm.components import stored
 from feedrank.llm.decontaminate import without_benchmark_copies
 from feedrank.llm.jobs import stored_tokens
-from feedrank.llm.language import UNKNOWN, fit_language_model, language
+from feedrank.llm.language import fit_language_model, language
 from feedrank.llm.mixing import Mix
 from feedrank.llm.near_duplicates import keep_one_of_each
 from feedrank.session import ship_package
 from feedrank.sources.tables import read_table
 
+#: Probability that some language must reach.  One held-out labelled document in a thousand stays below it.
+LEAST_LIKELY = 0.4
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents whose language can't be told, for want of any letters.
+    """Rejects documents whose language can't be told: those without letters, and
+    those that the network finds no language likely for, mostly single words and junk.
     Without labelled documents to learn languages from, those with letters stay as well."""
     ship_package(spark)
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language(F.col("text"), model)["lang"] != UNKNOWN)
+    return docs.where(language(F.col("text"), model)["score"] >= LEAST_LIKELY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
