@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,22 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system, where its C library can.  Idle
+    workers stay alive for a while, and later stages need what they hold."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of the column with about ``most`` bytes of text each;
     a longer text has a slice of its own.  Temporary arrays of the callers are
-    several times the text, so this bounds a task's memory."""
+    several times the text, so this bounds a task's memory; it is released after
+    the last slice."""
     _, offsets = flat_bytes(column)
     row = 0
     while row < len(column):
@@ -35,6 +48,7 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]
         end = max(end, row + 1)
         yield column.slice(row, end - row)
         row = end
+    release_memory()
 
 
 _BASE = 0x9E3779B97F4A7C15

@@ -26,6 +26,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank.llm.buffers import release_memory, text_slices
+
 KEPT_PIECES = 500_000
 KEPT_LENGTH = 64
 IDLE_SECONDS = 5.0
@@ -82,6 +84,7 @@ class PieceTable:
 
     def _empty(self) -> None:
         self._known = {}
+        release_memory()
 
     def results(self, texts: list[list[str]]) -> list[list]:
         """The result of every piece of every text; new ones are computed together."""
@@ -258,8 +261,6 @@ def token_counts(vocabulary_name: str) -> Callable[[Column], Column]:
     """A column function that counts the tokens of whole texts with a shared
     vocabulary.  Special strings inside a text count as their special token;
     none is added.  Null and empty texts have no tokens."""
-    from feedrank.llm.buffers import text_slices
-
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = worker_counter(vocabulary_name)
