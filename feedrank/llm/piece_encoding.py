@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import numpy as np
@@ -35,6 +36,7 @@ BLANK = "▁"
 KEPT_PARTS = 500_000
 KEPT_PAIRS = 200_000
 KEPT_LENGTH = 64
+NEVER = float("inf")
 _PARTS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.start), error.end))
@@ -84,49 +86,52 @@ class PieceVocabulary:
 
     def merged(self, text: str) -> list[str]:
         """The text's tokens, by merging the best pair until none is left."""
-        parts = list(text)
-        while True:
-            best = min(((self._costs[a + b], k) for k, (a, b) in enumerate(pairwise(parts)) if a + b in self._costs),
-                       default=None)
-            if best is None:
-                return parts
-            parts[best[1]:best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
+        parts, cost = list(text), self._costs.get
+        costs = [cost(a + b, NEVER) for a, b in pairwise(parts)]
+        while (best := min(costs, default=NEVER)) < NEVER:
+            k = costs.index(best)
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del costs[k]
+            if k < len(costs):
+                costs[k] = cost(parts[k] + parts[k + 1], NEVER)
+            if k:
+                costs[k - 1] = cost(parts[k - 1] + parts[k], NEVER)
+        return parts
 
     def _fit(self, left: str, right: str) -> bool:
         return self.merged(left + right) == ([left, right] if left else [right])
 
-    def tokens(self, text: str) -> Iterator[str]:
+    def tokens(self, text: str) -> list[str]:
         """The tokens of a text in which blanks are written as ``BLANK``."""
-        longest = bytearray(b"\1") * len(text)
+        longest, fit, shorter, stop = bytearray(b"\1") * len(text), self._fit, self._shorter.get, len(text)
         for end, size in self._matches.iter(text):
             longest[end - size + 1] = size
-        failed = bytearray(len(text) // 8 + 1)
-        sizes, at, size, last = bytearray(), 0, longest[0] if text else 0, ""
-        while at < len(text):
+        longest.append(0)
+        failed, any_failed = bytearray(stop // 8 + 1), False
+        sizes, at, size, last = bytearray(), 0, longest[0], ""
+        while at < stop:
             end = at + size
             token = text[at:end]
-            if not failed[end >> 3] >> (end & 7) & 1 and self._fit(last, token):
+            if not (any_failed and failed[end >> 3] >> (end & 7) & 1) and fit(last, token):
                 sizes.append(size)
-                at, last = end, token
-                size = longest[at] if at < len(text) else 0
+                at, last, size = end, token, longest[end]
                 continue
-            size = self._shorter.get(token, 0)
+            size = shorter(token, 0)
             if not size:
+                any_failed = True
                 failed[at >> 3] |= 1 << (at & 7)
                 size = sizes.pop()
                 at -= size
                 last = text[at - sizes[-1]:at] if sizes else ""
-        at = 0
-        for size in sizes:
-            yield text[at:at + size]
-            at += size
+        return [text[end - size:end] for size, end in zip(sizes, accumulate(sizes))]
 
     def _part_ids(self, part: str) -> bytes:
-        found: list[int] = []
-        for token in self.tokens(part):
-            known = self.ids.get(token)
-            found += [self._bytes[b] for b in token.encode()] if known is None else [known]
-        return np.array(found, np.int32).tobytes()
+        tokens = self.tokens(part)
+        found = list(map(self.ids.get, tokens))
+        if None in found:
+            found = [k for token, known in zip(tokens, found)
+                     for k in ([self._bytes[b] for b in token.encode()] if known is None else [known])]
+        return array("i", found).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as 32-bit integers, without begin or end ids."""
