@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedrank.operators import cards
 from feedrank.operators import reports as rp
-from feedrank.operators import trends
-from feedrank.plans.common import Tables
+from feedrank.operators import trends, views
+from feedrank.plans.common import Tables, write_table
+from feedrank.session import output_folder
 
 
 def category_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,3 +130,25 @@ def trending_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's ten articles whose clicks rose most above their usual level."""
     t = Tables(spark, folder)
     return trends.trending_articles(t.news, t.feedback)
+
+
+def session_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each browser session's visitor reads, and how long a feed page lasts."""
+    return views.session_reading(Tables(spark, folder).page_views)
+
+
+def reader_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the readers who started in a week come back in later weeks."""
+    t = Tables(spark, folder)
+    return views.reader_retention(t.feedback, t.page_views)
+
+
+def attribute_reactions(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every valid event with the page it was made from.  Below ``store``, a
+    folder that must be new, ``events`` gets these rows and ``pages`` the number
+    of events per kind of page, feed page and action."""
+    t = Tables(spark, folder)
+    run = output_folder(spark, "attribute_reactions", store)
+    events = write_table(views.attribute_reactions(t.feedback, t.page_views), f"{run}/events")
+    write_table(events.groupBy("kind", "page", "action").count().withColumnRenamed("count", "events"), f"{run}/pages")
+    return events

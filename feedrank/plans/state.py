@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.operators import cards, collaborative
+from feedrank.operators import cards, collaborative, history
 from feedrank.operators import feedback as fb
 from feedrank.plans.common import Tables, write_table
 from feedrank.session import new_run_dir, output_folder
@@ -111,6 +111,14 @@ def reaction_flips(spark: SparkSession, folder: str) -> DataFrame:
     return fb.reaction_flips(Tables(spark, folder).feedback)
 
 
+def reaction_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every reaction with the time it held, written to ``store``, a folder that
+    must be new.  ``history.state_as_of`` restores a past state from it."""
+    t = Tables(spark, folder)
+    run = output_folder(spark, "reaction_history", store)
+    return write_table(history.reaction_history(t.interactions, t.feedback), run)
+
+
 def weighted_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored reaction as a rating for collaborative filtering."""
     return collaborative.weighted_ratings(Tables(spark, folder).interactions)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "corpus_folders", "corpus_files", "news", "users", "interactions",
-    "feedback", "feed_requests", "detail_requests",
+    "feedback", "feed_requests", "detail_requests", "page_views",
 )
 
 
