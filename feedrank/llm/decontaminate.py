@@ -1,7 +1,8 @@
 """Benchmark decontamination: training documents that quote test items.
 
-Every run of five words of an item is a seed, however many items have it; short
-items have shorter seeds, and in Chinese or Japanese each character is a word.
+The runs of five words of an item are its seeds, without those that many items
+share if it has enough of its own; short items have shorter seeds, and in Chinese
+or Japanese each character is a word.
 The seeds go into a bitmap of bounded size, which marks the passages of documents
 that may hold one; a join on the seeds then pairs passages with items.  Each
 pair is aligned word by word (Smith-Waterman), so copies with words changed,
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.llm.buffers import Words, flat_bytes, text_slices
@@ -24,6 +25,9 @@ from feedrank.session import ship_package
 #: Words in a seed, from the shortest of short items to the usual length.
 LEAST_SEED, SEED_WORDS = 3, 5
 LENGTHS = (0, *range(LEAST_SEED, SEED_WORDS + 1))
+#: A seed in more item texts than this is common.  It is left out where at least
+#: this share of an item's seeds are rarer.
+COMMON_ITEMS, RARE_SHARE = 16, 2 / 3
 #: Share of the best possible alignment score from which a passage is a copy.
 LEAST_SCORE = 0.6
 #: Items of fewer words need a larger share, as a common phrase soon fills half of them.
@@ -77,6 +81,18 @@ def _item_seeds(text: Column) -> Column:
     return seeds(text)
 
 
+def _rare_seeds(seeds: DataFrame) -> DataFrame:
+    """``seeds (seed, item)`` without common phrases such as "which of the
+    following is", which would pair every document that has one with all items
+    that do.  Items that consist mostly of common seeds, like those made from
+    one template, keep them all: a copy with other numbers has no rarer ones."""
+    common = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items")).where(F.col("items") > COMMON_ITEMS)
+    rare, item = F.col("items").isNull(), Window.partitionBy("item")
+    share = F.count_if(rare).over(item) / F.count(F.lit(1)).over(item)
+    marked = seeds.join(common, "seed", "left").withColumn("rare_share", share)
+    return marked.where(rare | (F.col("rare_share") < RARE_SHARE)).select("seed", "item")
+
+
 def _bitmap(seeds: DataFrame) -> np.ndarray:
     """One bit for each value that seeds take modulo the bitmap's size: 256 bits
     a seed, from 2 MB up to 64 MB.  Spark sets the bits; what reaches the
@@ -187,6 +203,7 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, least_score: float = LEA
             "item_words", _word_counts(F.col("item_text"))), "benchmark-items")
     reach = texts.agg(F.max("item_words")).first()[0] or 0
     seeds = stored(texts.select(F.explode(_item_seeds(F.col("item_text"))).alias("seed"), "item").distinct(), "benchmark-seeds")
+    seeds = stored(_rare_seeds(seeds), "benchmark-seeds")
     bits = spark.sparkContext.broadcast(_bitmap(seeds.select("seed").distinct()))
 
     @F.arrow_udf(_PASSAGES)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedrank.llm import near_duplicates as nd
-from feedrank.llm.decontaminate import alignment_scores, benchmark_copies, without_benchmark_copies
+from feedrank.llm.decontaminate import _rare_seeds, alignment_scores, benchmark_copies, without_benchmark_copies
 from feedrank.llm.mixing import Mix, QuotaTree, targets
 from feedrank.llm.token_store import PerfectHash, TokenShard, read_documents, shards, write_tokens
 
@@ -146,6 +146,20 @@ def test_copies_of_items_from_one_template(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_copies(docs, bench).collect()} == {(1, k) for k in range(15)}
 
 
+def test_a_common_phrase_pairs_nothing(spark):
+    """Made-up items that all begin with one phrase: only their own words lead to them."""
+    seeds = [(seed, item) for item in range(40) for seed in (0, *range(10 * item + 1, 10 * item + 6))]
+    family = [(seed, item) for item in range(40, 80) for seed in (1000, 1001, 1002, 2000 + item)]
+    kept = _rare_seeds(spark.createDataFrame(seeds + family, "seed bigint, item bigint"))
+    assert {tuple(r) for r in kept.collect()} == {*seeds, *family} - {(0, item) for item in range(40)}
+    phrase = "which of the following is"
+    items = [f"{phrase} {text}" for text in _texts(60, 20, seed=31)]
+    texts = [*(f"so {item} then" for item in items), *(f"{phrase} {text}" for text in _texts(60, 20, seed=32))]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_copies(docs, bench).collect()} == {(k, k) for k in range(60)}
+
+
 def test_targets_are_capped_and_reshared():
     found = targets([10, 1000, 990, 0], [5, 2, 1, 5])
     assert found[0] == 30 and found[3] == 0 and sum(found) == pytest.approx(2000)
