@@ -30,12 +30,14 @@ from pyspark import SparkFiles
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedrank.llm.buffers import text_slices
+from feedrank.llm.buffers import release_memory, text_slices
 
 BLANK = "▁"
-KEPT_PARTS = 500_000
+KEPT_PARTS = 300_000
 KEPT_PAIRS = 200_000
 KEPT_LENGTH = 64
+#: Ids decoded at once, but for longer texts; this bounds the temporary arrays.
+DECODED_IDS = 1 << 18
 NEVER = float("inf")
 _PARTS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -189,6 +191,9 @@ def piece_texts(vocabulary_name: str) -> Callable[[Column], Column]:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = worker_vocabulary(vocabulary_name)
         for batch in batches:
-            yield vocabulary.decode(batch)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy())
+            cuts = [0, *np.flatnonzero(np.diff(ends // DECODED_IDS)) + 1, len(batch)]
+            yield pa.concat_arrays([vocabulary.decode(batch.slice(a, b - a)) for a, b in pairwise(cuts)])
+            release_memory()
 
     return decode

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from feedrank.llm import alignment, jobs, spelling
+from feedrank.llm import alignment, jobs, piece_encoding, spelling
 from feedrank.llm.alignment import VocabularyPair, byte_alphabet
 from feedrank.llm.piece_encoding import PieceVocabulary
 from feedrank.llm.spelling import spelling_variants
@@ -64,6 +64,18 @@ def _write_texts(spark, folder, texts):
     return str(folder)
 
 
+def test_decoding_in_slices(spark, pieces, monkeypatch):
+    """Slices end anywhere between rows, also beside empty rows and nulls."""
+    vocabulary, _ = pieces
+    monkeypatch.setattr(piece_encoding, "DECODED_IDS", 4)
+    monkeypatch.setattr(piece_encoding, "worker_vocabulary", lambda name: vocabulary)
+    texts = ["", "one two three", None, "", "a long text " * 9, "x", "y", None]
+    rows = [None if t is None else np.frombuffer(vocabulary.encode(t), np.int32).tolist() for t in texts]
+    batches = [pa.array(rows, pa.list_(pa.int32())), pa.array([], pa.list_(pa.int32()))]
+    found = list(piece_encoding.piece_texts("any").func(iter(batches)))
+    assert [part.to_pylist() for part in found] == [texts, []]
+
+
 def test_encoded_table(spark, pieces, tmp_path):
     library = pieces[1]
     for row in jobs.piece_encoding(spark, _write_texts(spark, tmp_path, ODD_TEXTS)).collect():
