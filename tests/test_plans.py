@@ -7,7 +7,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedrank.operators import content, features, feed, similarity
 from feedrank.plans import corpus, recommend, reports, state, text
 
 from .conftest import data_dir
@@ -65,3 +67,14 @@ def test_reaction_fold_is_a_hash_aggregate(spark):
                          ids=lambda j: j.__name__)
 def test_dedupe_is_a_hash_aggregate(spark, job):
     assert "SortAggregate" not in formatted_plan(job(spark, data_dir("sf0.01")))
+
+
+def test_precomputed_feed_is_never_broadcast(spark):
+    """Feeds are small as files and large in memory."""
+    table = spark.range(10).select(F.col("id").alias("user_id"), F.lit(1).alias("page"), F.lit(1).alias("position"),
+                                   F.col("id").alias("news_id"), *(F.lit(None).alias(c) for c in feed.CARD_COLUMNS))
+    requests = spark.createDataFrame([(1, "a", 1), (2, "b", None)], "request_id long, username string, page int")
+    resolved = spark.createDataFrame([("a", 3), ("b", None)], "username string, user_id long")
+    served, _ = feed.serve_pages(requests, resolved, table)
+    assert "SortMergeJoin" in formatted_plan(served)
+    assert [(r.request_id, r.news_id) for r in served.collect()] == [(1, 3)]
