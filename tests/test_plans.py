@@ -78,3 +78,19 @@ def test_precomputed_feed_is_never_broadcast(spark):
     served, _ = feed.serve_pages(requests, resolved, table)
     assert "SortMergeJoin" in formatted_plan(served)
     assert [(r.request_id, r.news_id) for r in served.collect()] == [(1, 3)]
+
+
+def test_short_vectors_are_copied_to_few_blocks(spark):
+    """Blocks follow the entries that vectors have, not the size of full vectors."""
+    vectors = spark.range(100_000).select("id", F.array(F.lit(1)).alias("indices"), F.array(F.lit(1.0)).alias("weights"))
+    sides = [vectors.withColumnRenamed("id", name) for name in ("qid", "iid")]
+    assert similarity.tile_rows(*sides, features.NUM_FEATURES).count() <= 2 * 5 ** 2
+
+
+def test_packed_rows_stay_small(spark):
+    """A block of long vectors is several rows, which Spark can spill and send one by one."""
+    full = F.sequence(F.lit(0), F.lit(999))
+    vectors = spark.range(2000).select("id", full.alias("indices"), full.cast("array<double>").alias("weights"))
+    sides = [vectors.withColumnRenamed("id", name) for name in ("qid", "iid")]
+    rows = similarity.tile_rows(*sides, features.NUM_FEATURES, block_rows=2000)
+    assert rows.agg(F.max(F.length("weights") + F.length("indices"))).first()[0] < 1.5 * similarity.ROW_BYTES
