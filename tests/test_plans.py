@@ -80,6 +80,16 @@ def test_precomputed_feed_is_never_broadcast(spark):
     assert [(r.request_id, r.news_id) for r in served.collect()] == [(1, 3)]
 
 
+def test_sums_of_liked_articles_are_not_shuffled(spark):
+    news = spark.createDataFrame([(1, "a b"), (2, "c")], "news_id long, content string")
+    likes = spark.createDataFrame([(1, 1, "like"), (1, 2, "like")], "user_id long, news_id long, react string")
+    profiles = content.user_profiles(spark.range(1, 3).toDF("user_id"), likes, features.tfidf_table(news))
+    plan = profiles._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_COL" in plan
+    assert not re.search(r"Aggregate[^\n]*\n\W*Exchange hashpartitioning\(user_id[^\n]*ENSURE_REQUIREMENTS", plan)
+    assert [(r.user_id, r.liked, len(r.indices)) for r in profiles.collect()] == [(1, 2, 3)]
+
+
 def test_short_vectors_are_copied_to_few_blocks(spark):
     """Blocks follow the entries that vectors have, not the size of full vectors."""
     vectors = spark.range(100_000).select("id", F.array(F.lit(1)).alias("indices"), F.array(F.lit(1.0)).alias("weights"))
@@ -94,3 +104,12 @@ def test_packed_rows_stay_small(spark):
     sides = [vectors.withColumnRenamed("id", name) for name in ("qid", "iid")]
     rows = similarity.tile_rows(*sides, features.NUM_FEATURES, block_rows=2000)
     assert rows.agg(F.max(F.length("weights") + F.length("indices"))).first()[0] < 1.5 * similarity.ROW_BYTES
+
+
+def test_length_of_a_vector_is_computed_once(spark):
+    """Not again for each of its weights."""
+    vectors = spark.range(1).select(F.col("id").alias("news_id"), F.array(F.lit(3.0), F.lit(4.0) + F.col("id")).alias("weights"))
+    unit = features.normalized(vectors)
+    plan = unit._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"lambdafunction\(\(lambda x_\d+#\d+ / SQRT", plan, re.I)
+    assert [list(r.weights) for r in unit.collect()] == [[0.6, 0.8]]
