@@ -172,7 +172,9 @@ def test_only_packed_blocks_are_copied(spark):
     sides = [unit.withColumnRenamed("news_id", name) for name in ("qid", "iid")]
     blocks = similarity.block_count(unit.count(), features.NUM_FEATURES, 8, block_rows=37)
     assert blocks > 5
-    assert similarity.tile_rows(*sides, features.NUM_FEATURES, block_rows=37).count() == 2 * blocks ** 2 < unit.count()
+    pairs = similarity.tile_rows(*sides, features.NUM_FEATURES, block_rows=37)
+    assert pairs.count() == blocks ** 2 < unit.count() / 2
+    assert "Exchange" not in pairs._jdf.queryExecution().toString()
 
 
 def test_near_duplicates_match_brute_force(spark):
