@@ -177,6 +177,28 @@ def test_only_packed_blocks_are_copied(spark):
     assert "Exchange" not in pairs._jdf.queryExecution().toString()
 
 
+def test_zero_vectors_are_not_compared_with_every_item():
+    """All their products are 0, so the lowest ids that aren't hidden are their best."""
+    def block(ids, weights):
+        kinds = (ids, np.int64), ([1] * len(ids), np.int32), ([0] * len(ids), np.int32), (weights, np.float64)
+        return similarity.Block({c: np.array(v, t).tobytes() for c, (v, t) in zip(("ids", "lengths", "indices", "weights"), kinds)}, 1)
+
+    queries, items = block([1, 2, 3], [0.0, 1.0, 0.0]), block(range(10, 1010), np.arange(1000.0))
+    hidden = np.array([[2, 1], [0, 1]])  # places of 3 and 10, and of 2 and 11
+    rows, ids, scores = similarity._lowest_ids(queries, items, hidden, 2)
+    assert (rows.tolist(), ids.tolist(), scores.tolist()) == ([0, 0, 2, 2], [10, 11, 11, 12], [0.0] * 4)
+
+
+def test_top_k_of_zero_vectors(spark):
+    def side(name, rows):
+        return spark.createDataFrame([(i, [0], [w]) for i, w in rows], f"{name} long, indices array<int>, weights array<double>")
+
+    seen = spark.createDataFrame([(1, 5), (1, None)], "qid long, iid long")
+    top = similarity.top_k(side("qid", [(1, 0.0), (2, 1.0)]), side("iid", [(i, float(i)) for i in range(5, 90)]), 2,
+                           exclude_self=False, seen=seen, dim=1, floor=None, decimals=None)
+    assert sorted((r.qid, r["rank"], r.iid, r.score) for r in top.collect()) == [(1, 1, 6, 0.0), (1, 2, 7, 0.0), (2, 1, 89, 89.0), (2, 2, 88, 88.0)]
+
+
 def test_near_duplicates_match_brute_force(spark):
     path = data_dir("sf0.01")
     rows = [(r.news_id, r.content) for r in Tables(spark, path).news.collect()]
