@@ -69,6 +69,14 @@ def test_dedupe_is_a_hash_aggregate(spark, job):
     assert "SortAggregate" not in formatted_plan(job(spark, data_dir("sf0.01")))
 
 
+def test_lists_are_blended_after_one_shuffle(spark):
+    """No task looks for repeated articles among the lists of all users that it makes."""
+    lists = spark.range(10).select(F.col("id").alias("user_id"), F.col("id").alias("news_id"), F.lit(1).alias("rank"))
+    plan = feed.blend_candidates([("content", lists), ("popular", lists)])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(user_id"):]
+
+
 def test_precomputed_feed_is_never_broadcast(spark):
     """Feeds are small as files and large in memory."""
     table = spark.range(10).select(F.col("id").alias("user_id"), F.lit(1).alias("page"), F.lit(1).alias("position"),
