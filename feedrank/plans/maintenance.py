@@ -31,9 +31,10 @@ def run_month(job: FeedbackStateJob, feedback: DataFrame, month: date) -> None:
     following = date(month.year + month.month // 12, month.month % 12 + 1, 1)
     received = F.col("received_at")
     events = feedback.filter((received >= F.lit(month).cast("timestamp")) & (received < F.lit(following).cast("timestamp")))
-    events = fb.dedupe_feedback(events)
-    job.per_batch(events, number)
-    counts = fb.with_reason(events).agg(F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNotNull())).first()
+    checked = fb.with_reason(fb.dedupe_feedback(events)).persist()
+    job.apply(checked, number)
+    counts = checked.agg(F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNotNull())).first()
+    checked.unpersist()
     totals = job.final_counters().agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("click_count", "like_count", "hate_count"))).first()
     records.write(job.spark.createDataFrame([(month, *counts, job.changed_pairs(number), *totals)], _RUN), number)
 

@@ -73,6 +73,18 @@ def test_stopped_and_repeated_runs_count_nothing_twice(spark, tmp_path, monkeypa
     assert stopped
 
 
+def test_latest_state_is_found_without_sorting(spark):
+    """Later changes win, and a reaction outside the known ones keeps its text."""
+    columns = "user_id bigint, news_id bigint, react string"
+    stored = fb.state_table(spark.createDataFrame([(1, 1, "like"), (1, 2, "saved"), (2, 1, None), (2, 2, "none")], columns))
+    events = spark.sql("SELECT 7L AS event_id, timestamp '2026-03-02' AS received_at, 1L AS user_id, 1L AS news_id, 'hate' AS action")
+    changes = fb.merge_state(stored.filter("user_id = 1"), events)
+    latest = fb.latest_state(stored.union(changes))
+    assert {(r.user_id, r.news_id): r.react for r in latest.collect()} == {(1, 1): "hate", (1, 2): "saved", (2, 1): None, (2, 2): "none"}
+    assert latest.count() == 4
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merged_copies_keep_all_clicks_and_users(spark, tmp_path):
     t, store = Tables(spark, data_dir("odd")), f"{tmp_path}/merged"
     merged = maintenance.merge_article_copies(spark, data_dir("odd"), store=store)
