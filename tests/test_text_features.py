@@ -269,6 +269,19 @@ def test_approx_similar_recall_with_many_blocks(spark):
     assert similarity.approx_top_k(unit.limit(0)).isEmpty()
 
 
+def test_blocks_that_are_searched_together_share_a_region():
+    """A query is sent once to each region, so its copies follow the regions and not the blocks."""
+    rng = np.random.default_rng(3)
+    topic_of = rng.permutation(np.repeat(np.arange(10), similarity.REGION_BLOCKS))
+    chosen = np.zeros((400, len(topic_of)), bool)
+    for row in chosen:
+        row[rng.choice(np.flatnonzero(topic_of == rng.integers(10)), 12, replace=False)] = True
+    regions = similarity._regions(chosen)
+    assert sorted(regions[regions >= 0]) == list(range(len(topic_of)))
+    sent = (chosen[:, regions] & (regions >= 0)).any(axis=2).sum()
+    assert sent < chosen.sum() / 4
+
+
 def test_token_outputs_match_brute_force(spark):
     path = data_dir("odd")
     news = Tables(spark, path).news.collect()
